@@ -1,0 +1,7 @@
+"""Reference SQL, for DuckDB over the input tables registered as views under their names.
+
+Each statement states independently what one job returns; the test suite
+compares the job's result with it as a multiset of rows.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}

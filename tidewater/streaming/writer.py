@@ -36,10 +36,15 @@ def ensure_loaded_table(spark: SparkSession, name: str, table: TableDef) -> bool
     return create_if_not_exists(spark, name, loaded_table_def(table))
 
 
-def read_loaded(spark: SparkSession, name: str) -> DataFrame:
-    """The rows of a stream target without its load bookkeeping column."""
+def read_loaded(spark: SparkSession, name: str, table: TableDef | None = None) -> DataFrame:
+    """The rows of a stream target without its load bookkeeping column.
+
+    With ``table`` the columns come in its declared order (Parquet tables
+    keep partition columns last).
+    """
     spark.catalog.refreshTable(name)
-    return spark.table(name).drop(LOAD_COLUMN)
+    rows = spark.table(name).drop(LOAD_COLUMN)
+    return rows.select(*table.names) if table is not None else rows
 
 
 def load_id(query_id: str, batch_id: int) -> str:
