@@ -168,3 +168,55 @@ def target_size_write(spark: SparkSession, data_dir: str, target_bytes: int = DE
     committed = {str(query.id): int(progress["batchId"])} if progress else {}
     listing = compact_loads(spark, table, target_bytes, committed)
     return listing.select("file_path", "day", "hour", "records", "bytes")
+
+
+# Reference SQL (DuckDB) for the trade rows of the whole captured stream.
+TRADE_ROWS_SQL = """
+WITH src AS (SELECT seq_no, decode(data) AS t FROM trade_records),
+obj AS (SELECT seq_no, t FROM src WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'),
+f AS (
+  SELECT seq_no, t->>'$.tradeId' AS tradeid, t->>'$.symbol' AS symbol, t->>'$.quantity' AS quantity,
+         t->>'$.price' AS price, t->>'$.timestamp' AS "timestamp", t->>'$.description' AS description,
+         t->>'$.traderName' AS tradername, t->>'$.traderFirm' AS traderfirm
+  FROM obj),
+k AS (
+  SELECT *, CASE WHEN regexp_full_match("timestamp", '-?[0-9]+') THEN TRY_CAST("timestamp" AS BIGINT) END AS secs
+  FROM f WHERE tradeid IS NOT NULL),
+d AS (
+  SELECT *, CASE WHEN secs BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(secs * 1000000) END AS ts
+  FROM k)
+SELECT tradeid, symbol, quantity, price, "timestamp", description, tradername, traderfirm,
+       tradeid || '#' || "timestamp" AS record_key,
+       strftime(ts, '%Y-%m-%d %H:%M:%S') AS trade_datetime,
+       CAST(day(ts) AS VARCHAR) AS day, CAST(hour(ts) AS VARCHAR) AS hour
+FROM d
+"""
+
+# Reference SQL (DuckDB) for the records the trade ingest drops.
+TRADE_REJECTS_SQL = """
+WITH src AS (SELECT seq_no, decode(data) AS t FROM trade_records)
+SELECT seq_no,
+       CASE WHEN t IS NULL OR NOT json_valid(t) OR json_type(t) <> 'OBJECT' THEN 'unparseable'
+            ELSE 'missing_tradeid' END AS reason,
+       t AS raw
+FROM src
+WHERE t IS NULL OR NOT json_valid(t) OR json_type(t) <> 'OBJECT' OR (t->>'$.tradeId') IS NULL
+"""
+
+# Reference SQL (DuckDB) for trades and notional per symbol and UTC event hour.
+HOURLY_NOTIONAL_SQL = """
+WITH rows AS (""" + TRADE_ROWS_SQL + """),
+n AS (
+  SELECT symbol, CAST(strptime(substr(trade_datetime, 1, 13), '%Y-%m-%d %H') AS TIMESTAMP) AS trade_hour,
+         TRY_CAST(regexp_replace(quantity, '^\\s+|\\s+$', '', 'g') AS DECIMAL(30,10))
+           * TRY_CAST(regexp_replace(price, '^\\s+|\\s+$', '', 'g') AS DECIMAL(30,10)) AS product
+  FROM rows WHERE trade_datetime IS NOT NULL)
+SELECT symbol, trade_hour, COUNT(*) AS trades, CAST(SUM(product) AS DECIMAL(38,6)) AS notional
+FROM n GROUP BY symbol, trade_hour
+"""
+
+# Reference SQL (DuckDB) for row counts per (day, hour) partition after the ingest.
+LATE_ROUTING_SQL = """
+WITH rows AS (""" + TRADE_ROWS_SQL + """)
+SELECT day, hour, COUNT(*) AS rows FROM rows GROUP BY day, hour
+"""
