@@ -147,3 +147,91 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_key": key_of("ORDER_ID", "LINE_ID"), "year": year, "month": month,
         "record_partition_key": year_month_path(year, month)})
 
+
+
+_TRADE_KEYS = ["tradeId", "symbol", "quantity", "price", "timestamp", "description", "traderName", "traderFirm"]
+_OBJECT = "t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'"
+
+# Reference SQL (DuckDB): each trade payload as text.
+DECODE_PAYLOAD_SQL = "SELECT seq_no, decode(data) AS payload FROM trade_records"
+
+# Reference SQL (DuckDB): the eight trade fields of every record, NULL for non-objects.
+FLATTEN_STRUCT_SQL = f"""
+WITH src AS (SELECT seq_no, decode(data) AS t FROM trade_records),
+obj AS (SELECT seq_no, t FROM src WHERE {_OBJECT}),
+f AS (SELECT seq_no, {", ".join(f"t->>'{k}' AS {k}" for k in _TRADE_KEYS)} FROM obj)
+SELECT src.seq_no, {", ".join(f"f.{k}" for k in _TRADE_KEYS)}
+FROM src LEFT JOIN f ON f.seq_no = src.seq_no
+"""
+
+# Reference SQL (DuckDB): records with a tradeId, with the eight fields.
+FILTER_NOT_NULL_SQL = f"SELECT * FROM ({FLATTEN_STRUCT_SQL}) WHERE tradeId IS NOT NULL"
+
+# Reference SQL (DuckDB): UTC datetime text of each kept trade's epoch seconds.
+EPOCH_TO_DATETIME_SQL = f"""
+WITH k AS (SELECT seq_no, "timestamp",
+                  CASE WHEN regexp_full_match("timestamp", '-?[0-9]+') THEN TRY_CAST("timestamp" AS BIGINT) END AS secs
+           FROM ({FILTER_NOT_NULL_SQL}))
+SELECT seq_no, "timestamp",
+       strftime(CASE WHEN secs BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(secs * 1000000) END,
+                '%Y-%m-%d %H:%M:%S') AS trade_datetime
+FROM k
+"""
+
+# Reference SQL (DuckDB): unpadded day of month and hour of each kept trade.
+DAY_HOUR_SQL = f"""
+WITH d AS (SELECT seq_no, strptime(trade_datetime, '%Y-%m-%d %H:%M:%S') AS ts FROM ({EPOCH_TO_DATETIME_SQL}))
+SELECT seq_no, CAST(day(ts) AS VARCHAR) AS day, CAST(hour(ts) AS VARCHAR) AS hour FROM d
+"""
+
+# Reference SQL (DuckDB): the announced path of each notice.
+PICK_FIELD_SQL = f"""
+WITH src AS (SELECT seq_no, decode(data) AS t FROM file_notices),
+f AS (SELECT seq_no, t->>'filePath' AS file_path FROM src WHERE {_OBJECT})
+SELECT src.seq_no, f.file_path FROM src LEFT JOIN f ON f.seq_no = src.seq_no
+"""
+
+# Reference SQL (DuckDB): change-file rows with lower-case names.
+LOWERCASE_COLUMNS_SQL = """
+SELECT file_path, Op AS op, CHANGE_TS AS change_ts, LINE_ID AS line_id, LINE_NUMBER AS line_number,
+       ORDER_ID AS order_id, PRODUCT_ID AS product_id, QUANTITY AS quantity, UNIT_PRICE AS unit_price,
+       DISCOUNT AS discount, SUPPLY_COST AS supply_cost, TAX AS tax, ORDER_DATE AS order_date
+FROM change_file_rows
+"""
+
+# Reference SQL (DuckDB): change-file rows without Op.
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (Op) FROM change_file_rows"
+
+# Reference SQL (DuckDB): the UTC calendar date of each change-file row's order date.
+CAST_DATE_SQL = "SELECT file_path, LINE_ID, CHANGE_TS, CAST(ORDER_DATE AS DATE) AS order_date FROM change_file_rows"
+
+# Reference SQL (DuckDB): unpadded year and month of each source line's order date.
+YEAR_MONTH_SQL = """
+SELECT LINE_ID, CAST(year(CAST(ORDER_DATE AS DATE)) AS VARCHAR) AS year,
+       CAST(month(CAST(ORDER_DATE AS DATE)) AS VARCHAR) AS month
+FROM line_source
+"""
+
+# Reference SQL (DuckDB): year=Y/month=M of each source line.
+PARTITION_PATH_SQL = f"SELECT LINE_ID, 'year=' || year || '/month=' || month AS record_partition_key FROM ({YEAR_MONTH_SQL})"
+
+# Reference SQL (DuckDB): selected and derived columns of each source line.
+PROJECT_COLUMNS_SQL = """
+WITH d AS (SELECT *, CAST(ORDER_DATE AS DATE) AS od FROM line_source)
+SELECT LINE_ID AS line_id, ORDER_ID AS order_id, QUANTITY AS quantity, od AS order_date,
+       CAST(ORDER_ID AS VARCHAR) || '#' || CAST(LINE_ID AS VARCHAR) AS record_key,
+       CAST(year(od) AS VARCHAR) AS year, CAST(month(od) AS VARCHAR) AS month,
+       'year=' || CAST(year(od) AS VARCHAR) || '/month=' || CAST(month(od) AS VARCHAR) AS record_partition_key
+FROM d
+"""
+
+# Reference SQL (DuckDB): name + hh read as numbers.
+LENIENT_ADD_SQL = r"""
+WITH s AS (SELECT id, name, regexp_replace(name, '^\s+|\s+$', '', 'g') AS a,
+                  regexp_replace(hh, '^\s+|\s+$', '', 'g') AS b FROM mutable_rows)
+SELECT id, name,
+       CASE WHEN regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND regexp_full_match(b, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(a AS DOUBLE) + TRY_CAST(b AS DOUBLE) END AS result
+FROM s
+"""

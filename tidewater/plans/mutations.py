@@ -157,3 +157,53 @@ def write_summary(spark: SparkSession, data_dir: str, batch_no: int = 1) -> Data
     spark.catalog.refreshTable(table)
     after = file_listing(spark, table).checkpoint(eager=True)
     return summarize_write(before, after, PARTS)
+
+
+# Reference SQL (DuckDB) for the sample table after merging batch 1, or unchanged on a multiple match.
+MERGE_BATCH1_SQL = """
+WITH s AS (SELECT id, name, dt, hh FROM row_merges WHERE batch_no = 1),
+bad AS (
+  SELECT r.id FROM (SELECT id FROM s WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1) r
+  WHERE r.id IN (SELECT id FROM mutable_rows WHERE id IS NOT NULL)),
+merged AS (
+  SELECT t.id, t.name, t.dt, t.hh FROM mutable_rows t
+  WHERE t.id IS NULL OR t.id NOT IN (SELECT id FROM s WHERE id IS NOT NULL)
+  UNION ALL
+  SELECT s.id, s.name, s.dt, s.hh FROM mutable_rows t JOIN s ON t.id = s.id
+  UNION ALL
+  SELECT s.id, s.name, s.dt, s.hh FROM s
+  WHERE s.id IS NULL OR s.id NOT IN (SELECT id FROM mutable_rows WHERE id IS NOT NULL))
+SELECT * FROM merged WHERE NOT EXISTS (SELECT 1 FROM bad)
+UNION ALL
+SELECT id, name, dt, hh FROM mutable_rows WHERE EXISTS (SELECT 1 FROM bad)
+"""
+
+# Reference SQL (DuckDB) for the non-empty partitions and their rows after that merge.
+MERGE_PARTITIONS_SQL = "SELECT dt, hh, COUNT(*) AS rows FROM (" + MERGE_BATCH1_SQL + ") GROUP BY dt, hh"
+
+# Reference SQL (DuckDB) for UPDATE ... SET name = 'Updated' WHERE dt = '2026-03-01'.
+UPDATE_LITERAL_SQL = """
+SELECT id, CASE WHEN dt = '2026-03-01' THEN 'Updated' ELSE name END AS name, dt, hh FROM mutable_rows
+"""
+
+# Reference SQL (DuckDB) for UPDATE ... SET name = name + '1' WHERE hh = '12', as plain text.
+UPDATE_EXPRESSION_SQL = r"""
+WITH n AS (
+  SELECT *, regexp_replace(name, '^\s+|\s+$', '', 'g') AS s FROM mutable_rows),
+v AS (
+  SELECT *, CASE WHEN regexp_full_match(s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(s AS DOUBLE) + 1.0 END AS x FROM n)
+SELECT id,
+       CASE WHEN hh = '12' THEN
+         CASE WHEN x IS NULL THEN NULL
+              WHEN x = trunc(x) AND abs(x) < 1e15 THEN CAST(CAST(x AS BIGINT) AS VARCHAR) || '.0'
+              ELSE CAST(x AS VARCHAR) END
+       ELSE name END AS name,
+       dt, hh
+FROM v
+"""
+
+# Reference SQL (DuckDB) for DELETE ... WHERE dt = '2026-03-01'.
+DELETE_WHERE_SQL = """
+SELECT id, name, dt, hh FROM mutable_rows WHERE dt IS NULL OR dt <> '2026-03-01'
+"""

@@ -158,3 +158,40 @@ def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition column of the stored sample table: bounds, NULLs, partitions, rows, files."""
     ws = new_workspace(spark, "partition_summary")
     return summary_of_partitions(spark, load_sample_table(spark, data_dir, ws))
+
+
+# Reference SQL (DuckDB): the sample rows as stored and read back.
+SAMPLE_ROWS_SQL = "SELECT id, name, dt, hh FROM mutable_rows"
+
+# Reference SQL (DuckDB): the sample rows plus the two literal inserts.
+INSERT_VALUES_SQL = SAMPLE_ROWS_SQL + """
+UNION ALL SELECT 1, 'First', '2021-11-28', '12' UNION ALL SELECT 2, 'Second', '2021-11-29', '12'"""
+
+# Reference SQL (DuckDB): the sample rows plus merge batch 1 appended by position.
+INSERT_SELECT_SQL = SAMPLE_ROWS_SQL + """
+UNION ALL SELECT id, name, dt, hh FROM row_merges WHERE batch_no = 1"""
+
+# Reference SQL (DuckDB): the sample rows plus every merge row appended by name.
+BATCH_APPEND_SQL = SAMPLE_ROWS_SQL + """
+UNION ALL SELECT id, name, dt, hh FROM row_merges"""
+
+# Reference SQL (DuckDB): the replaced table's rows.
+CREATE_OR_REPLACE_SQL = "SELECT id, name AS data, hh AS category FROM mutable_rows"
+
+# Reference SQL (DuckDB): the point lookup of id 1.
+FILTER_EQUALS_SQL = "SELECT id, name, dt, hh FROM mutable_rows WHERE id = 1"
+
+# Reference SQL (DuckDB): ids 0 .. n-1 for n sample rows.
+RANGE_SOURCE_SQL = "SELECT CAST(i AS BIGINT) AS id FROM range((SELECT COUNT(*) FROM mutable_rows)) t(i)"
+
+# Reference SQL (DuckDB): the new table's definition.
+CREATE_TABLE_SQL = """
+SELECT * FROM (VALUES (1, 'id', 'bigint', NULL), (2, 'name', 'string', NULL), (3, 'dt', 'string', 1),
+                      (4, 'hh', 'string', 2)) AS d(position, column_name, data_type, partition_position)
+"""
+
+# Reference SQL (DuckDB): the properties the user set.
+CREATE_WITH_PROPERTIES_SQL = """
+SELECT * FROM (VALUES ('format', 'parquet'), ('write_target_data_file_size_bytes', '536870912'))
+  AS p(property, value)
+"""
