@@ -235,3 +235,40 @@ SELECT id, name,
             THEN TRY_CAST(a AS DOUBLE) + TRY_CAST(b AS DOUBLE) END AS result
 FROM s
 """
+
+
+def _envelope_images() -> str:
+    from tidewater.plans.order_lines import ENVELOPE_IMAGES_SQL
+    return ENVELOPE_IMAGES_SQL
+
+
+def _flat_images() -> str:
+    from tidewater.plans.order_lines import _typed_image_sql
+    return f"""
+WITH src AS (SELECT topic, msg_partition, msg_offset, decode(value) AS t FROM order_topic),
+obj AS (SELECT topic, msg_partition, msg_offset, t FROM src WHERE {_OBJECT}),
+img AS (SELECT topic, msg_partition, msg_offset, {_typed_image_sql('t')} FROM obj)
+SELECT src.topic, src.msg_partition, src.msg_offset, img.* EXCLUDE (topic, msg_partition, msg_offset)
+FROM src LEFT JOIN img
+  ON img.topic = src.topic AND img.msg_partition = src.msg_partition AND img.msg_offset = src.msg_offset
+"""
+
+
+# Reference SQL (DuckDB): the ten typed fields of every envelope, NULL without a data object.
+UNWRAP_ENVELOPE_SQL = f"""
+WITH img AS ({_envelope_images()})
+SELECT e.seq_no, img.* EXCLUDE (seq_no) FROM order_envelopes e LEFT JOIN img ON img.seq_no = e.seq_no
+"""
+
+# Reference SQL (DuckDB): money fields of every flat topic record.
+DECIMAL_MONEY_SQL = f"""
+SELECT topic, msg_partition, msg_offset, UNIT_PRICE AS unit_price, DISCOUNT AS discount,
+       SUPPLY_COST AS supply_cost, TAX AS tax
+FROM ({_flat_images()})
+"""
+
+# Reference SQL (DuckDB): order_id#line_id of every flat topic record.
+RECORD_KEY_SQL = f"""
+SELECT topic, msg_partition, msg_offset, CAST(ORDER_ID AS VARCHAR) || '#' || CAST(LINE_ID AS VARCHAR) AS record_key
+FROM ({_flat_images()})
+"""

@@ -18,3 +18,11 @@ def full_load(spark: SparkSession, data_dir: str, pattern: str = "%") -> DataFra
     source = FrameSource({(SOURCE_SCHEMA, SOURCE_TABLE): input_table(spark, data_dir, "line_source")})
     copied, _ = copy_tables(spark, source, SOURCE_SCHEMA, ws.path("landing"), pattern)
     return copied[SOURCE_TABLE]
+
+
+# Reference SQL (DuckDB): the source rows with timestamps truncated to milliseconds.
+FULL_LOAD_SQL = """
+SELECT LINE_ID, LINE_NUMBER, ORDER_ID, PRODUCT_ID, QUANTITY, UNIT_PRICE, DISCOUNT, SUPPLY_COST, TAX,
+       date_trunc('millisecond', ORDER_DATE) AS ORDER_DATE
+FROM line_source
+"""

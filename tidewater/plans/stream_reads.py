@@ -56,3 +56,18 @@ def foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_stream(notices, writer, ws.checkpoint("foreach_batch", table), trigger_options(available_now=True))
     run_until_caught_up(query, True)
     return read_loaded(spark, table, ANNOUNCEMENTS)
+
+
+# Reference SQL (DuckDB): every captured stream record, unchanged.
+KINESIS_RECORDS_SQL = "SELECT data, partition_key, seq_no, arrival_ts FROM trade_records"
+
+# Reference SQL (DuckDB): every captured topic record, unchanged.
+KAFKA_RECORDS_SQL = "SELECT topic, msg_partition, msg_offset, key, value, msg_ts FROM order_topic"
+
+# Reference SQL (DuckDB): (seq_no, file_path) of every notice naming a path.
+ANNOUNCEMENTS_SQL = """
+WITH src AS (SELECT seq_no, decode(data) AS t FROM file_notices),
+f AS (SELECT seq_no, t->>'filePath' AS file_path FROM src
+      WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT')
+SELECT seq_no, file_path FROM f WHERE file_path IS NOT NULL
+"""
