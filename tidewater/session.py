@@ -95,8 +95,23 @@ def _safe(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", name)
 
 
+def apply_job_settings(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    Partition discovery of a table with many partitions runs as a Spark job;
+    its width follows the cluster's parallelism instead of a fixed 10,000
+    tasks, so listing a few hundred partition folders takes one wave.
+    """
+    try:
+        width = max(1, int(spark.sparkContext.defaultParallelism))
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(width))
+    except Exception:
+        pass
+
+
 def new_workspace(spark: SparkSession, job: str) -> Workspace:
     """Create a fresh workspace folder and database for one run of ``job``."""
+    apply_job_settings(spark)
     token = uuid.uuid4().hex[:12]
     root = f"{shared_root(spark)}/{_safe(job)}-{token}"
     if root.startswith("/") or root.startswith("file:"):

@@ -56,7 +56,7 @@ def compact_loads(spark: SparkSession, name: str, target_bytes: int = DEFAULT_TA
         rows = rows_in_partitions(spark, name, touched_old).withColumn(LOAD_COLUMN, F.lit(new_load))
         counts = (needy.select(*data_parts, "rows").withColumn(LOAD_COLUMN, F.lit(new_load)))
         laid = sized_layout(rows, parts, rows_per_file, counts=counts)
-        rewrite_partitions(spark, name, laid, touched)
+        rewrite_partitions(spark, name, laid, touched, rows_per_file=None)
     listing.unpersist()
     return file_listing(spark, name)
 

@@ -17,8 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.mutations import (check_merge_cardinality, delete_rows, matching_rows,
-                                           merge_upsert, update_rows)
+from tidewater.operators.mutations import (MergeCardinalityError, delete_rows, matching_rows, merge_upsert,
+                                           update_rows)
 from tidewater.tables.audit import file_listing
 from tidewater.tables.ddl import dynamic_overwrite_in_force, partition_columns, sql_literal, table_columns
 
@@ -66,13 +66,23 @@ def _drop_partitions(spark: SparkSession, name: str, parts: list[str], values: l
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
-def rewrite_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touched: list[tuple]) -> RewriteResult:
+def _listing_rows(spark: SparkSession, name: str, scope: Column) -> list:
+    # File metadata of the touched partitions only (one row per data file), not table rows.
+    return file_listing(spark, name, scope).collect()
+
+
+def rewrite_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touched: list[tuple],
+                       rows_per_file: int | None = 1_000_000, before: list | None = None) -> RewriteResult:
     """Replace the touched partitions of ``name`` with ``new_rows``.
 
     ``new_rows`` must hold the complete new contents of the touched
     partitions and nothing else.  Untouched partitions keep their files byte
-    for byte; touched partitions left without rows are removed.  Refuses to
-    run unless the table is overwritten by partition.
+    for byte; touched partitions left without rows are removed.  Rows are
+    clustered by partition before the write, with files sized from the
+    partitions' current row counts (``rows_per_file`` per file; pass ``None``
+    when ``new_rows`` is already laid out).  Refuses to run unless the table
+    is overwritten by partition.  ``before`` may carry the touched
+    partitions' file listing when the caller already has it.
     """
     if not dynamic_overwrite_in_force(spark, name):
         raise RuntimeError(f"{name} is not set to overwrite by partition; refusing to rewrite it")
@@ -82,70 +92,124 @@ def rewrite_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touc
     touched = [tuple(t) for t in touched]
     spark.catalog.refreshTable(name)
     scope = partition_filter(parts, touched)
-    before = file_listing(spark, name, scope).checkpoint(eager=True)
-    new_rows.select(*table_columns(spark, name)).write.insertInto(name, overwrite=True)
+    listing_schema = file_listing(spark, name).schema
+    if before is None:
+        before = _listing_rows(spark, name, scope)
+    rows = new_rows.select(*table_columns(spark, name))
+    if rows_per_file:
+        sizes: dict[tuple, int] = {t: 0 for t in touched}
+        for r in before:
+            key = tuple(r[c] for c in parts)
+            sizes[key] = sizes.get(key, 0) + r["records"]
+        rows = sized_layout(rows, parts, rows_per_file, counts=[k + (max(v, 1),) for k, v in sizes.items()])
+    rows.write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
-    after = file_listing(spark, name, scope).checkpoint(eager=True)
-    keys = [F.col(c) for c in parts]
-    rewritten = after.join(before.select("file_path"), "file_path", "left_anti").select(*keys).distinct()
-    had_files = before.select(*keys).distinct()
-    emptied_df = had_files.join(
-        rewritten, reduce(lambda a, b: a & b,
-                          [had_files[c].eqNullSafe(rewritten[c]) for c in parts]), "left_anti")
-    emptied = [tuple(r) for r in emptied_df.collect()]
+    after = _listing_rows(spark, name, scope)
+    old_files = {r["file_path"] for r in before}
+    rewritten = {tuple(r[c] for c in parts) for r in after if r["file_path"] not in old_files}
+    emptied = sorted({tuple(r[c] for c in parts) for r in before} - rewritten, key=repr)
     if emptied:
         _drop_partitions(spark, name, parts, emptied)
         spark.catalog.refreshTable(name)
-        after = file_listing(spark, name, scope).checkpoint(eager=True)
-    return RewriteResult(touched=touched, emptied=emptied, before=before, after=after)
+        after = [r for r in after if tuple(r[c] for c in parts) not in set(emptied)]
+    return RewriteResult(touched=touched, emptied=emptied,
+                         before=spark.createDataFrame(before, listing_schema),
+                         after=spark.createDataFrame(after, listing_schema))
 
 
 def _distinct_partitions(df: DataFrame, parts: list[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*parts).distinct().collect()]
 
 
+LISTING_COLUMNS = ["file_path", "records", "bytes"]
+
+
+def _per_file(rows: DataFrame, parts: list[str], hit: Column) -> DataFrame:
+    return (rows.groupBy("file_path", *parts)
+            .agg(F.count(F.lit(1)).alias("records"), F.max("bytes").alias("bytes"), F.max(hit).alias("_hit")))
+
+
+def _scoped(per_file: DataFrame, parts: list[str], extra: set[tuple] = frozenset()) -> tuple[list[tuple], list]:
+    """Touched partitions (files with a hit, plus ``extra``) and their file listing.
+
+    The per-file table is cached while its two small results are collected:
+    first the partitions with a hit, then the files of the touched partitions.
+    """
+    per_file = per_file.cache()
+    try:
+        hit_parts = {tuple(r) for r in per_file.filter(F.col("_hit").isNotNull()).select(*parts).distinct().collect()}
+        touched = sorted(hit_parts | set(extra), key=repr)
+        listing = (per_file.filter(partition_filter(parts, touched)).select("file_path", *parts, "records", "bytes")
+                   .collect() if touched else [])
+    finally:
+        per_file.unpersist()
+    return touched, listing
+
+
+def _table_files(spark: SparkSession, name: str) -> DataFrame:
+    parts = partition_columns(spark, name)
+    table = spark.table(name)
+    return table.select(*table.columns, F.col("_metadata.file_path").alias("file_path"),
+                        F.col("_metadata.file_size").alias("bytes")), parts
+
+
 def merge_into(spark: SparkSession, name: str, source: DataFrame, key: str) -> RewriteResult:
     """``MERGE INTO name USING source ON key`` persisted by partition rewrite.
 
     Touched partitions are those of target rows whose key occurs in the
     source, plus those the source rows name; a matched row whose partition
-    values change leaves its old partition.  A multiple match raises before
-    anything is written.
+    values change leaves its old partition.  One pass over the target's keys
+    finds the touched partitions, their files and any multiple match, which
+    raises before anything is written.
     """
-    parts = partition_columns(spark, name)
-    table = spark.table(name)
-    check_merge_cardinality(table, source, key)
-    source_keys = source.select(key).filter(F.col(key).isNotNull()).distinct()
-    matched_parts = table.join(source_keys, key, "left_semi").select(*parts)
-    touched = _distinct_partitions(matched_parts.unionByName(source.select(*parts)), parts)
+    files, parts = _table_files(spark, name)
+    columns = spark.table(name).columns
+    source = source.select(*columns)
+    per_key = (source.filter(F.col(key).isNotNull()).groupBy(key)
+               .agg(F.count(F.lit(1)).alias("_n")))
+    keyed = files.select("file_path", "bytes", key, *parts).join(per_key, key, "left")
+    per_file = _per_file(keyed, parts, F.col("_n")).cache()
+    worst = per_file.agg(F.max("_hit")).collect()[0][0]
+    if worst is not None and worst > 1:
+        per_file.unpersist()
+        offending = (keyed.filter(F.col("_n") > 1).select(key).limit(1).collect() or [[None]])[0][0]
+        raise MergeCardinalityError(
+            f"merge source has several rows for {key}={offending!r} that match the target")
+    touched, before = _scoped(per_file, parts, set(_distinct_partitions(source, parts)))
     current = rows_in_partitions(spark, name, touched)
-    new_rows = merge_upsert(current, source.select(*table.columns), key, check=False)
-    return rewrite_partitions(spark, name, new_rows, touched)
+    new_rows = merge_upsert(current, source, key, check=False)
+    return rewrite_partitions(spark, name, new_rows, touched, before=before)
 
 
 def update_table(spark: SparkSession, name: str, assignments: dict[str, Column], predicate: Column) -> RewriteResult:
     """``UPDATE name SET ... WHERE predicate`` persisted by rewriting partitions with matches."""
-    parts = partition_columns(spark, name)
-    matching = matching_rows(spark.table(name), predicate)
-    scope = matching.select(*parts)
+    files, parts = _table_files(spark, name)
+    hit = F.when(F.coalesce(predicate, F.lit(False)), F.lit(1))
+    extra: set[tuple] = set()
     if set(assignments) & set(parts):
         # Rows whose partition values change also touch their new partitions.
-        scope = scope.unionByName(update_rows(matching, assignments, F.lit(True)).select(*parts))
-    touched = _distinct_partitions(scope, parts)
+        moved = update_rows(matching_rows(spark.table(name), predicate), assignments, F.lit(True))
+        extra = set(_distinct_partitions(moved, parts))
+    touched, before = _scoped(_per_file(files, parts, hit), parts, extra)
+    if not touched:
+        return None
     current = rows_in_partitions(spark, name, touched)
-    return rewrite_partitions(spark, name, update_rows(current, assignments, predicate), touched)
+    return rewrite_partitions(spark, name, update_rows(current, assignments, predicate), touched, before=before)
 
 
 def delete_from(spark: SparkSession, name: str, predicate: Column) -> RewriteResult:
     """``DELETE FROM name WHERE predicate``; partitions left empty are dropped."""
-    parts = partition_columns(spark, name)
-    touched = _distinct_partitions(matching_rows(spark.table(name), predicate), parts)
+    files, parts = _table_files(spark, name)
+    hit = F.when(F.coalesce(predicate, F.lit(False)), F.lit(1))
+    touched, before = _scoped(_per_file(files, parts, hit), parts)
+    if not touched:
+        return None
     current = rows_in_partitions(spark, name, touched)
-    return rewrite_partitions(spark, name, delete_rows(current, predicate), touched)
+    return rewrite_partitions(spark, name, delete_rows(current, predicate), touched, before=before)
 
 
 def sized_layout(df: DataFrame, part_cols: list[str], rows_per_file: int,
-                 counts: DataFrame | None = None, max_tasks: int | None = None) -> DataFrame:
+                 counts: DataFrame | list[tuple] | None = None, max_tasks: int | None = None) -> DataFrame:
     """Spread each partition's rows over ``ceil(rows / rows_per_file)`` writer groups.
 
     ``counts`` (partition columns plus ``rows``) may be given when known;
@@ -156,19 +220,28 @@ def sized_layout(df: DataFrame, part_cols: list[str], rows_per_file: int,
     default), each writing one file per group it holds.
     """
     rows_per_file = max(1, int(rows_per_file))
-    if counts is None:
-        counts = df.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("rows"))
-    spread = counts.select(*part_cols, F.greatest(F.lit(1), F.ceil(F.col("rows") / rows_per_file))
-                           .cast("int").alias("_files"))
-    stats = spread.agg(F.sum("_files").alias("files"), F.count(F.lit(1)).alias("parts")).collect()[0]
-    total = stats["files"] or 1
+    spark = df.sparkSession
+    if isinstance(counts, list):
+        # Counts already on the driver (one row per partition): the plan is built from them directly.
+        plan = [tuple(c[:-1]) + (max(1, math.ceil(c[-1] / rows_per_file)),) for c in counts]
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        ddl = ", ".join([f"`{c}` {types[c]}" for c in part_cols] + ["_files int"])
+        spread = spark.createDataFrame(plan, ddl)
+        total, n_parts = sum(p[-1] for p in plan) or 1, len(plan)
+    else:
+        if counts is None:
+            counts = df.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("rows"))
+        spread = counts.select(*part_cols, F.greatest(F.lit(1), F.ceil(F.col("rows") / rows_per_file))
+                               .cast("int").alias("_files"))
+        stats = spread.agg(F.sum("_files").alias("files"), F.count(F.lit(1)).alias("parts")).collect()[0]
+        total, n_parts = stats["files"] or 1, stats["parts"] or 0
     # One row per partition: broadcast only while that list is provably small.
-    side = F.broadcast(spread) if (stats["parts"] or 0) <= MAX_BROADCAST_PARTITIONS else spread
+    side = F.broadcast(spread) if n_parts <= MAX_BROADCAST_PARTITIONS else spread
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(spread[c]) for c in part_cols])
     joined = df.join(side, cond, "left").drop(*[spread[c] for c in part_cols])
-    salted = joined.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.col("_files")))
+    salted = joined.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_files"), F.lit(1))))
     if max_tasks is None:
-        max_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        max_tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     tasks = int(min(max_tasks, max(1, total)))
     return salted.repartition(tasks, *part_cols, "_salt").drop("_files", "_salt")
 

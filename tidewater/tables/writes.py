@@ -6,7 +6,11 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.tables.ddl import sql_literal, table_columns
+from tidewater.tables.ddl import partition_columns, sql_literal, table_columns
+from tidewater.tables.rewrite import sized_layout
+
+# Rows per data file when an append clusters rows by partition.
+DEFAULT_ROWS_PER_FILE = 1_000_000
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -28,11 +32,14 @@ def insert_select(df: DataFrame, name: str) -> None:
     df.write.insertInto(name)
 
 
-def batch_append(df: DataFrame, name: str) -> None:
+def batch_append(df: DataFrame, name: str, rows_per_file: int | None = DEFAULT_ROWS_PER_FILE) -> None:
     """Append a DataFrame matching columns by name, never by position.
 
     The columns are put in the table's order first, so a value can never land
-    in another column of the same type.
+    in another column of the same type.  Rows of a partitioned table are
+    clustered by partition first (see :func:`sized_layout`), so each
+    partition gets files of about ``rows_per_file`` rows instead of one small
+    file per input task; ``None`` writes straight from the input tasks.
     """
     spark = df.sparkSession
     target = table_columns(spark, name)
@@ -41,7 +48,11 @@ def batch_append(df: DataFrame, name: str) -> None:
     extra = [c for c in df.columns if c.lower() not in {t.lower() for t in target}]
     if missing or extra:
         raise ValueError(f"columns do not match {name}: missing {missing}, extra {extra}")
-    df.select(*[by_lower[c.lower()] for c in target]).write.insertInto(name)
+    rows = df.select(*[by_lower[c.lower()] for c in target])
+    parts = partition_columns(spark, name)
+    if parts and rows_per_file:
+        rows = sized_layout(rows, parts, rows_per_file)
+    rows.write.insertInto(name)
 
 
 def fanout_write(df: DataFrame, name: str) -> None:
@@ -50,4 +61,4 @@ def fanout_write(df: DataFrame, name: str) -> None:
     The rows keep their arrival order within a task; the writer opens one file
     per partition a task holds, with no shuffle, like a fan-out writer.
     """
-    batch_append(df, name)
+    batch_append(df, name, rows_per_file=None)
