@@ -59,18 +59,49 @@ def batch_of(load: str) -> tuple[str, int] | None:
     return query, int(batch)
 
 
+ATTEMPTS_SUFFIX = "_load_attempts"
+
+
+def attempts_table(name: str) -> str:
+    """The log of micro-batch loads attempted on a stream target."""
+    return name + ATTEMPTS_SUFFIX
+
+
+def ensure_attempts_table(spark: SparkSession, name: str) -> str:
+    log = attempts_table(name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {log} (load_id string) USING parquet")
+    return log
+
+
+def first_attempt(spark: SparkSession, name: str, load: str) -> bool:
+    """Record an attempt of ``load``; True if no attempt was recorded before.
+
+    The record is written before any row of the load, so a load whose earlier
+    attempt crashed at any point is always recognised as a replay.
+    """
+    log = ensure_attempts_table(spark, name)
+    spark.catalog.refreshTable(log)
+    if spark.table(log).filter(F.col("load_id") == load).limit(1).count() > 0:
+        return False
+    spark.createDataFrame([(load,)], "load_id string").write.insertInto(log)
+    return True
+
+
 class LoadWriter:
     """``foreachBatch`` function that appends each micro-batch replay-safely.
 
     ``targets`` maps each target table to the transform producing its rows
     from the (prepared) batch, so one micro-batch can feed a table and its
     reject table from a single parse; ``prepare`` runs once per batch and its
-    result is cached while the targets are written.  ``rows_per_file``
-    spreads each partition of a batch over enough writer tasks to keep files
-    near that many rows (a hot hour is written in parallel, a late straggler
-    by one task); ``None`` writes from the input tasks without a shuffle.
-    ``after_write`` is called with the batch id once all rows are stored,
-    before Spark commits the batch.
+    result is cached while the targets are written.  A batch arriving on
+    fewer partitions than the cluster has cores is spread out before
+    ``prepare``.  ``rows_per_file`` spreads each partition of a batch over
+    enough writer tasks to keep files near that many rows (a hot hour is
+    written in parallel, a late straggler by one task); ``None`` writes from
+    the input tasks without a shuffle.  A batch's first attempt is a plain
+    append; a replay replaces its own load partitions.  ``after_write`` is
+    called with the batch id once all rows are stored, before Spark commits
+    the batch.
     """
 
     def __init__(self, targets: dict[str, Callable[[DataFrame], DataFrame]],
@@ -93,6 +124,11 @@ class LoadWriter:
         if not self._bound.wait(timeout=300):
             raise RuntimeError("writer was not bound to its streaming query")
         spark = batch.sparkSession
+        load = load_id(self.query_id, batch_id)
+        fresh = {name: first_attempt(spark, name, load) for name in self.targets}
+        width = spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < width:
+            batch = batch.repartition(width)
         prepared = self.prepare(batch) if self.prepare else batch
         cache = self.rows_per_file is not None or len(self.targets) > 1
         if cache:
@@ -100,10 +136,10 @@ class LoadWriter:
         try:
             for name, transform in self.targets.items():
                 rows = transform(prepared) if transform else prepared
-                rows = rows.withColumn(LOAD_COLUMN, F.lit(load_id(self.query_id, batch_id)))
+                rows = rows.withColumn(LOAD_COLUMN, F.lit(load))
                 if self.rows_per_file:
                     rows = sized_layout(rows, partition_columns(spark, name), self.rows_per_file)
-                rows.select(*table_columns(spark, name)).write.insertInto(name, overwrite=True)
+                rows.select(*table_columns(spark, name)).write.insertInto(name, overwrite=not fresh[name])
         finally:
             if cache:
                 prepared.unpersist()
