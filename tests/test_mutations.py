@@ -144,3 +144,17 @@ def test_merge_matches_list_model(spark, target, source):
 def test_workspace_names_are_unique(spark):
     assert new_workspace(spark, "x").database != new_workspace(spark, "x").database
     assert uuid.UUID(int=0)
+
+
+def test_rewrite_with_many_touched_partitions_uses_a_join(spark, monkeypatch):
+    import tidewater.tables.rewrite as rewrite
+    monkeypatch.setattr(rewrite, "MAX_LITERAL_PARTITIONS", 0)
+    ws = new_workspace(spark, "wide")
+    table = ws.table("sample")
+    create_table(spark, table, SAMPLE_TABLE)
+    target = [(1, "a", "d1", "01"), (2, "b", "d2", None), (3, "c", "d3", "03"), (None, "z", None, None)]
+    source = [(2, "B", "d9", "09"), (4, "new", "d2", None)]
+    insert_values(spark, table, target)
+    merge_into(spark, table, inline_rows(spark, source, SCHEMA), "id")
+    assert _rows(table_scan(spark, table)) == _model_merge(target, source)
+    assert "dt=d2/hh=__HIVE_DEFAULT_PARTITION__" in _partitions(spark, table)

@@ -50,3 +50,27 @@ def test_job_matches_reference(spark, small_dir, job, sql):
 def test_field_matches_reference_on_odd_rows(spark, odd_dir, job, sql):
     ok, diff = same_multiset(job(spark, odd_dir), odd_dir, sql)
     assert ok, diff
+
+
+def test_trade_replays_match_reference(spark, odd_dir):
+    ok, diff = same_multiset(trades.trade_replays(spark, odd_dir), odd_dir, trades.TRADE_REPLAYS_SQL)
+    assert ok, diff
+
+
+ARRIVAL_EXACT_SQL = """
+WITH src AS (SELECT arrival_ts, decode(data) AS t FROM trade_records),
+obj AS (SELECT arrival_ts, t->>'timestamp' AS ts FROM src WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'),
+e AS (SELECT arrival_ts, CASE WHEN regexp_full_match(ts, '-?[0-9]+') THEN TRY_CAST(ts AS BIGINT) END AS ev FROM obj),
+l AS (SELECT ev, CAST(floor(epoch(arrival_ts)) AS BIGINT) - ev AS lag FROM e WHERE ev IS NOT NULL)
+SELECT CAST(make_timestamp(CAST(floor(ev / 86400) AS BIGINT) * 86400000000) AS DATE) AS event_day, COUNT(*) AS records,
+       SUM(CASE WHEN lag > 86400 THEN 1 ELSE 0 END) AS late_records, MAX(lag) AS max_lag_seconds
+FROM l GROUP BY 1
+"""
+
+
+def test_arrival_lag_exact_columns(spark, small_dir):
+    job = trades.arrival_lag(spark, small_dir).select("event_day", "records", "late_records", "max_lag_seconds")
+    ok, diff = same_multiset(job, small_dir, ARRIVAL_EXACT_SQL)
+    assert ok, diff
+    rows = trades.arrival_lag(spark, small_dir).collect()
+    assert all(r.p50_lag_seconds <= r.max_lag_seconds and r.p99_lag_seconds <= r.max_lag_seconds for r in rows)

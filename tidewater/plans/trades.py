@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.payload import decode_payload, json_object, trade_message
+from tidewater.functions.values import epoch_seconds
 from tidewater.operators.trades import (hourly_notional, parse_trade_records, rejects_from_parsed,
                                         trade_rows, trade_rows_from_parsed)
 from tidewater.schemas import TRADE_TABLE, TableDef
@@ -220,3 +222,65 @@ LATE_ROUTING_SQL = """
 WITH rows AS (""" + TRADE_ROWS_SQL + """)
 SELECT day, hour, COUNT(*) AS rows FROM rows GROUP BY day, hour
 """
+
+
+def _message_field(payload: str, name: str):
+    return trade_message(json_object(decode_payload(payload))).getField(name)
+
+
+def replayed_payloads(records: DataFrame, payload: str = "data", id_col: str = "seq_no") -> DataFrame:
+    """Payloads delivered more than once: digest, symbol, first and last sequence number, copies.
+
+    Grouping is by the SHA-256 digest of the payload bytes and combines
+    partially before the shuffle, so a payload replayed many times costs one
+    row per task.
+    """
+    keyed = records.filter(F.col(payload).isNotNull()).select(
+        F.sha2(F.col(payload), 256).alias("payload_sha256"), F.col(id_col),
+        _message_field(payload, "symbol").alias("symbol"))
+    return (keyed.groupBy("payload_sha256")
+            .agg(F.min("symbol").alias("symbol"), F.min(id_col).alias("first_seq_no"),
+                 F.max(id_col).alias("last_seq_no"), F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") > 1))
+
+
+def trade_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer replays in the captured trade stream (the ingest keeps them; this reports them)."""
+    return replayed_payloads(input_table(spark, data_dir, "trade_records"))
+
+
+def arrival_lags(records: DataFrame, payload: str = "data") -> DataFrame:
+    """Per UTC event day: records, records over a day late, and the arrival lag in seconds.
+
+    Lag is arrival time minus event time, for records whose event time is
+    whole epoch seconds.  The median and 99th percentile are approximate (a
+    bounded sketch per group, so a busy day never gathers its values in one
+    place); counts and the maximum are exact.
+    """
+    event = epoch_seconds(_message_field(payload, "timestamp"))
+    lagged = (records.select(event.alias("event"), (F.unix_seconds("arrival_ts") - event).alias("lag"))
+              .filter(F.col("lag").isNotNull()))
+    day = F.date_from_unix_date(F.floor(F.col("event") / 86400).cast("int"))
+    return (lagged.groupBy(day.alias("event_day"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.sum(F.when(F.col("lag") > 86400, 1).otherwise(0)).cast("bigint").alias("late_records"),
+                 F.max("lag").alias("max_lag_seconds"),
+                 F.percentile_approx("lag", 0.5).alias("p50_lag_seconds"),
+                 F.percentile_approx("lag", 0.99).alias("p99_lag_seconds")))
+
+
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival lag of the captured trade stream per event day, to size late-event handling."""
+    return arrival_lags(input_table(spark, data_dir, "trade_records"))
+
+
+# Reference SQL (DuckDB) for payloads delivered more than once.
+TRADE_REPLAYS_SQL = """
+WITH src AS (SELECT seq_no, data, decode(data) AS t FROM trade_records WHERE data IS NOT NULL),
+s AS (SELECT seq_no, sha256(data) AS payload_sha256,
+             CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS obj FROM src),
+k AS (SELECT seq_no, payload_sha256, obj->>'symbol' AS symbol FROM s)
+SELECT payload_sha256, MIN(symbol) AS symbol, MIN(seq_no) AS first_seq_no, MAX(seq_no) AS last_seq_no,
+       COUNT(*) AS copies
+FROM k GROUP BY payload_sha256 HAVING COUNT(*) > 1
+"""

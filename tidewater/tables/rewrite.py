@@ -47,15 +47,24 @@ def partition_filter(part_cols: list[str], values: list[tuple]) -> Column:
     return reduce(lambda a, b: a | b, terms)
 
 
-def rows_in_partitions(spark: SparkSession, name: str, touched: list[tuple],
-                       touched_df: DataFrame | None = None) -> DataFrame:
-    """The table's rows in the touched partitions, pruned at the scan when possible."""
-    parts = partition_columns(spark, name)
-    table = spark.table(name)
-    if len(touched) <= MAX_LITERAL_PARTITIONS or touched_df is None:
-        return table.filter(partition_filter(parts, touched))
-    cond = reduce(lambda a, b: a & b, [table[c].eqNullSafe(touched_df[c]) for c in parts])
-    return table.join(touched_df, cond, "left_semi")
+def restrict_to_partitions(spark: SparkSession, df: DataFrame, parts: list[str], touched: list[tuple]) -> DataFrame:
+    """Rows of ``df`` in the touched partitions.
+
+    Up to ``MAX_LITERAL_PARTITIONS`` partitions become a literal predicate
+    that the scan prunes by; a longer list is broadcast (its length is known)
+    and semi-joined on the partition columns.
+    """
+    if len(touched) <= MAX_LITERAL_PARTITIONS:
+        return df.filter(partition_filter(parts, touched))
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    wanted = spark.createDataFrame(touched, ", ".join(f"`{c}` {types[c]}" for c in parts))
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(wanted[c]) for c in parts])
+    return df.join(F.broadcast(wanted), cond, "left_semi")
+
+
+def rows_in_partitions(spark: SparkSession, name: str, touched: list[tuple]) -> DataFrame:
+    """The table's rows in the touched partitions, pruned at the scan."""
+    return restrict_to_partitions(spark, spark.table(name), partition_columns(spark, name), touched)
 
 
 def _drop_partitions(spark: SparkSession, name: str, parts: list[str], values: list[tuple]) -> None:
@@ -66,9 +75,14 @@ def _drop_partitions(spark: SparkSession, name: str, parts: list[str], values: l
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
-def _listing_rows(spark: SparkSession, name: str, scope: Column) -> list:
+def _listing_rows(spark: SparkSession, name: str, parts: list[str], touched: list[tuple]) -> list:
     # File metadata of the touched partitions only (one row per data file), not table rows.
-    return file_listing(spark, name, scope).collect()
+    files = spark.table(name).select(F.col("_metadata.file_path").alias("file_path"),
+                                     F.col("_metadata.file_size").alias("bytes"), *parts)
+    files = restrict_to_partitions(spark, files, parts, touched)
+    return (files.groupBy("file_path", *parts)
+            .agg(F.count(F.lit(1)).alias("records"), F.max("bytes").alias("bytes"))
+            .select("file_path", *parts, "records", "bytes").collect())
 
 
 def rewrite_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touched: list[tuple],
@@ -91,10 +105,9 @@ def rewrite_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touc
         raise ValueError(f"{name} has no partition columns")
     touched = [tuple(t) for t in touched]
     spark.catalog.refreshTable(name)
-    scope = partition_filter(parts, touched)
     listing_schema = file_listing(spark, name).schema
     if before is None:
-        before = _listing_rows(spark, name, scope)
+        before = _listing_rows(spark, name, parts, touched)
     rows = new_rows.select(*table_columns(spark, name))
     if rows_per_file:
         sizes: dict[tuple, int] = {t: 0 for t in touched}
@@ -104,7 +117,7 @@ def rewrite_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touc
         rows = sized_layout(rows, parts, rows_per_file, counts=[k + (max(v, 1),) for k, v in sizes.items()])
     rows.write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
-    after = _listing_rows(spark, name, scope)
+    after = _listing_rows(spark, name, parts, touched)
     old_files = {r["file_path"] for r in before}
     rewritten = {tuple(r[c] for c in parts) for r in after if r["file_path"] not in old_files}
     emptied = sorted({tuple(r[c] for c in parts) for r in before} - rewritten, key=repr)
@@ -129,7 +142,8 @@ def _per_file(rows: DataFrame, parts: list[str], hit: Column) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.max("bytes").alias("bytes"), F.max(hit).alias("_hit")))
 
 
-def _scoped(per_file: DataFrame, parts: list[str], extra: set[tuple] = frozenset()) -> tuple[list[tuple], list]:
+def _scoped(spark: SparkSession, per_file: DataFrame, parts: list[str],
+            extra: set[tuple] = frozenset()) -> tuple[list[tuple], list]:
     """Touched partitions (files with a hit, plus ``extra``) and their file listing.
 
     The per-file table is cached while its two small results are collected:
@@ -139,8 +153,8 @@ def _scoped(per_file: DataFrame, parts: list[str], extra: set[tuple] = frozenset
     try:
         hit_parts = {tuple(r) for r in per_file.filter(F.col("_hit").isNotNull()).select(*parts).distinct().collect()}
         touched = sorted(hit_parts | set(extra), key=repr)
-        listing = (per_file.filter(partition_filter(parts, touched)).select("file_path", *parts, "records", "bytes")
-                   .collect() if touched else [])
+        listing = (restrict_to_partitions(spark, per_file, parts, touched)
+                   .select("file_path", *parts, "records", "bytes").collect() if touched else [])
     finally:
         per_file.unpersist()
     return touched, listing
@@ -175,7 +189,7 @@ def merge_into(spark: SparkSession, name: str, source: DataFrame, key: str) -> R
         offending = (keyed.filter(F.col("_n") > 1).select(key).limit(1).collect() or [[None]])[0][0]
         raise MergeCardinalityError(
             f"merge source has several rows for {key}={offending!r} that match the target")
-    touched, before = _scoped(per_file, parts, set(_distinct_partitions(source, parts)))
+    touched, before = _scoped(spark, per_file, parts, set(_distinct_partitions(source, parts)))
     current = rows_in_partitions(spark, name, touched)
     new_rows = merge_upsert(current, source, key, check=False)
     return rewrite_partitions(spark, name, new_rows, touched, before=before)
@@ -190,7 +204,7 @@ def update_table(spark: SparkSession, name: str, assignments: dict[str, Column],
         # Rows whose partition values change also touch their new partitions.
         moved = update_rows(matching_rows(spark.table(name), predicate), assignments, F.lit(True))
         extra = set(_distinct_partitions(moved, parts))
-    touched, before = _scoped(_per_file(files, parts, hit), parts, extra)
+    touched, before = _scoped(spark, _per_file(files, parts, hit), parts, extra)
     if not touched:
         return None
     current = rows_in_partitions(spark, name, touched)
@@ -201,7 +215,7 @@ def delete_from(spark: SparkSession, name: str, predicate: Column) -> RewriteRes
     """``DELETE FROM name WHERE predicate``; partitions left empty are dropped."""
     files, parts = _table_files(spark, name)
     hit = F.when(F.coalesce(predicate, F.lit(False)), F.lit(1))
-    touched, before = _scoped(_per_file(files, parts, hit), parts)
+    touched, before = _scoped(spark, _per_file(files, parts, hit), parts)
     if not touched:
         return None
     current = rows_in_partitions(spark, name, touched)
