@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import TableDef
-from tidewater.tables.ddl import create_if_not_exists, partition_columns, table_columns
+from tidewater.tables.ddl import create_if_not_exists, partition_columns, sql_string, table_columns
 from tidewater.tables.rewrite import sized_layout
 
 LOAD_COLUMN = "load_id"
@@ -69,21 +69,24 @@ def attempts_table(name: str) -> str:
 
 def ensure_attempts_table(spark: SparkSession, name: str) -> str:
     log = attempts_table(name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {log} (load_id string) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {log} (attempted_at timestamp, load_id string) "
+              "USING parquet PARTITIONED BY (load_id)")
     return log
 
 
 def first_attempt(spark: SparkSession, name: str, load: str) -> bool:
     """Record an attempt of ``load``; True if no attempt was recorded before.
 
-    The record is written before any row of the load, so a load whose earlier
-    attempt crashed at any point is always recognised as a replay.
+    The log is partitioned by load, so the check is a catalog lookup of one
+    partition however long the stream has run.  The record is written before
+    any row of the load, so a load whose earlier attempt crashed at any point
+    is always recognised as a replay.
     """
     log = ensure_attempts_table(spark, name)
-    spark.catalog.refreshTable(log)
-    if spark.table(log).filter(F.col("load_id") == load).limit(1).count() > 0:
+    spec = f"PARTITION (load_id = {sql_string(load)})"
+    if spark.sql(f"SHOW PARTITIONS {log} {spec}").limit(1).count() > 0:
         return False
-    spark.createDataFrame([(load,)], "load_id string").write.insertInto(log)
+    spark.sql(f"INSERT INTO {log} {spec} SELECT current_timestamp()")
     return True
 
 

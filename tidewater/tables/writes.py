@@ -55,10 +55,13 @@ def batch_append(df: DataFrame, name: str, rows_per_file: int | None = DEFAULT_R
     rows.write.insertInto(name)
 
 
-def fanout_write(df: DataFrame, name: str) -> None:
+def fanout_write(df: DataFrame, name: str, rows_per_file: int | None = DEFAULT_ROWS_PER_FILE) -> None:
     """Append rows of many partitions, arriving in any order, each to its own partition.
 
-    The rows keep their arrival order within a task; the writer opens one file
-    per partition a task holds, with no shuffle, like a fan-out writer.
+    The rows need no sort by partition beforehand: they are hash-clustered by
+    partition (hot partitions over several tasks), so each writer task keeps
+    one open file per partition group it holds and a partition never gets one
+    small file per input task.  ``rows_per_file=None`` writes straight from
+    the input tasks.
     """
-    batch_append(df, name, rows_per_file=None)
+    batch_append(df, name, rows_per_file=rows_per_file)
