@@ -33,3 +33,13 @@ def test_projection_reads_only_needed_columns(spark, small_dir):
     df = spark.read.parquet(f"{small_dir}/line_source.parquet").select("LINE_ID").filter(F.col("LINE_ID") > 5)
     plan = _plan(df)
     assert "ReadSchema: struct<LINE_ID:bigint>" in plan
+
+
+def test_partition_predicate_prunes_the_touched_scan(spark, small_dir):
+    from tidewater.operators.mutations import matching_rows
+    ws = new_workspace(spark, "plan-prune")
+    table = load_sample_table(spark, small_dir, ws)
+    plan = _plan(matching_rows(spark.table(table), F.col("hh") == "12").select("dt", "hh"))
+    assert "PartitionFilters: [isnotnull(hh#" in plan and "= 12)]" in plan
+    plan = _plan(matching_rows(spark.table(table), F.col("id") == 7).select("dt", "hh"))
+    assert "EqualTo(id,7)" in plan

@@ -160,7 +160,7 @@ def _scoped(spark: SparkSession, per_file: DataFrame, parts: list[str],
     return touched, listing
 
 
-def _table_files(spark: SparkSession, name: str) -> DataFrame:
+def _table_files(spark: SparkSession, name: str) -> tuple[DataFrame, list[str]]:
     parts = partition_columns(spark, name)
     table = spark.table(name)
     return table.select(*table.columns, F.col("_metadata.file_path").alias("file_path"),
@@ -196,30 +196,37 @@ def merge_into(spark: SparkSession, name: str, source: DataFrame, key: str) -> R
 
 
 def update_table(spark: SparkSession, name: str, assignments: dict[str, Column], predicate: Column) -> RewriteResult:
-    """``UPDATE name SET ... WHERE predicate`` persisted by rewriting partitions with matches."""
-    files, parts = _table_files(spark, name)
-    hit = F.when(F.coalesce(predicate, F.lit(False)), F.lit(1))
-    extra: set[tuple] = set()
+    """``UPDATE name SET ... WHERE predicate`` persisted by rewriting partitions with matches.
+
+    The predicate filters the table directly, so partition predicates prune
+    the scan and data predicates reach the Parquet reader; only the matching
+    rows' partition values are collected.
+    """
+    parts = partition_columns(spark, name)
+    matching = matching_rows(spark.table(name), predicate)
+    scope = matching.select(*parts)
     if set(assignments) & set(parts):
         # Rows whose partition values change also touch their new partitions.
-        moved = update_rows(matching_rows(spark.table(name), predicate), assignments, F.lit(True))
-        extra = set(_distinct_partitions(moved, parts))
-    touched, before = _scoped(spark, _per_file(files, parts, hit), parts, extra)
+        scope = scope.unionByName(update_rows(matching, assignments, F.lit(True)).select(*parts))
+    touched = sorted(set(_distinct_partitions(scope, parts)), key=repr)
     if not touched:
         return None
     current = rows_in_partitions(spark, name, touched)
-    return rewrite_partitions(spark, name, update_rows(current, assignments, predicate), touched, before=before)
+    return rewrite_partitions(spark, name, update_rows(current, assignments, predicate), touched)
 
 
 def delete_from(spark: SparkSession, name: str, predicate: Column) -> RewriteResult:
-    """``DELETE FROM name WHERE predicate``; partitions left empty are dropped."""
-    files, parts = _table_files(spark, name)
-    hit = F.when(F.coalesce(predicate, F.lit(False)), F.lit(1))
-    touched, before = _scoped(spark, _per_file(files, parts, hit), parts)
+    """``DELETE FROM name WHERE predicate``; partitions left empty are dropped.
+
+    As for updates, the predicate prunes and is pushed to the scan that finds
+    the touched partitions.
+    """
+    parts = partition_columns(spark, name)
+    touched = sorted(set(_distinct_partitions(matching_rows(spark.table(name), predicate), parts)), key=repr)
     if not touched:
         return None
     current = rows_in_partitions(spark, name, touched)
-    return rewrite_partitions(spark, name, delete_rows(current, predicate), touched, before=before)
+    return rewrite_partitions(spark, name, delete_rows(current, predicate), touched)
 
 
 def sized_layout(df: DataFrame, part_cols: list[str], rows_per_file: int,
