@@ -57,3 +57,15 @@ def preview(df: DataFrame, n: int = 20, show: bool = True) -> DataFrame:
     if show:
         sample.show(n, truncate=False)
     return sample
+
+
+def select_where(df: DataFrame, keep: list[str] | tuple[str, ...], value: Column, alias: str,
+                 predicate) -> DataFrame:
+    """``keep`` columns and the computed ``value`` of the rows where ``predicate(value)`` holds.
+
+    A plain filter on a derived column is pushed below the projection that
+    derives it, so an expensive value (a JSON parse) would be computed twice
+    per row.  Here the test sits inside the same expression (a one-element
+    array filtered, then exploded), so the value is computed once per row.
+    """
+    return df.select(*keep, F.explode(F.filter(F.array(value), predicate)).alias(alias))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tidewater.functions.payload import (decode_payload, envelope_metadata_map, envelope_row_image,
                                          flat_row_image, json_object, object_has_key)
 from tidewater.functions.values import cast_date, decimal_money, partition_path, record_key, year_month
+from tidewater.operators.columns import select_where
 from tidewater.schemas import (MONEY, ORDER_LINE_FIELDS, ORDER_LINE_INT_FIELDS,
                                ORDER_LINE_MONEY_FIELDS, ORDER_LINE_TABLE)
 
@@ -46,8 +47,16 @@ def derive_order_line_columns(images: DataFrame, keep: tuple[str, ...] = ()) ->
 
 def order_line_rows(records: DataFrame, payload: str, shape: str = "envelope",
                     keep: tuple[str, ...] = ()) -> DataFrame:
-    """Table rows of change messages; messages without a valid ORDER_DATE are dropped."""
-    images = row_images(records, payload, shape, keep).filter(F.col("ORDER_DATE").isNotNull())
+    """Table rows of change messages; messages without a valid ORDER_DATE are dropped.
+
+    The payload is parsed once per record (see :func:`select_where`).
+    """
+    if shape not in SHAPES:
+        raise ValueError(f"shape must be one of {SHAPES}")
+    image = envelope_row_image if shape == "envelope" else flat_row_image
+    img = image(json_object(decode_payload(payload)))
+    kept = select_where(records, keep, img, "img", lambda i: i["ORDER_DATE"].isNotNull())
+    images = kept.select(*keep, *[F.col("img").getField(n).alias(n) for n in ORDER_LINE_FIELDS])
     return derive_order_line_columns(images, keep)
 
 
@@ -112,20 +121,53 @@ def envelope_metadata(records: DataFrame, payload: str = "data", id_col: str = "
         F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")).alias("change_ts")))
 
 
-def change_events(records: DataFrame, payload: str = "data", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Envelope messages as (keep..., image fields, operation, record_type, change_ts, transaction_id).
+def parse_order_records(records: DataFrame, payload: str, shape: str = "envelope",
+                        id_col: str = "seq_no") -> DataFrame:
+    """``id_col`` (when present), the typed row image ``img`` and the drop ``reason`` (NULL when kept).
 
-    One parse feeds both the row image and the metadata.
+    One parse feeds both the rows and the reject reasons.
+    """
+    image = envelope_row_image if shape == "envelope" else flat_row_image
+    keep = [id_col] if id_col in records.columns else []
+    parsed = records.select(*keep, json_object(decode_payload(payload)).alias("v"))
+    prefix = "$['data']" if shape == "envelope" else "$"
+    img = image("v")
+    reason = (F.when(~object_has_key("v"), F.lit("unparseable"))
+              .when(~object_has_key("v", prefix), F.lit("no_row_image"))
+              .when(img.getField("ORDER_DATE").isNull(), F.lit("missing_order_date")))
+    return parsed.select(*keep, img.alias("img"), reason.alias("reason"))
+
+
+def order_line_rows_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Table rows of :func:`parse_order_records` output (filter on already parsed rows)."""
+    images = (parsed.filter(F.col("reason").isNull())
+              .select(*[F.col("img").getField(n).alias(n) for n in ORDER_LINE_FIELDS]))
+    return derive_order_line_columns(images)
+
+
+def rejects_from_parsed(parsed: DataFrame, id_col: str = "seq_no") -> DataFrame:
+    """Dropped messages of :func:`parse_order_records` output, with the reason."""
+    return parsed.filter(F.col("reason").isNotNull()).select(id_col, "reason")
+
+
+def usable_change_events(records: DataFrame, payload: str = "data",
+                         operations: tuple[str, ...] = ("load", "insert", "update", "delete")) -> DataFrame:
+    """Data change events with a known operation and a LINE_ID, parsed once per record.
+
+    Columns: the ten fields (lower case), operation, change_ts, transaction_id.
     """
     v = json_object(decode_payload(payload))
-    parsed = records.select(*keep, v.alias("v"))
-    step = parsed.select(*keep, envelope_row_image("v").alias("img"), envelope_metadata_map("v").alias("m"))
-    tx = F.col("m").getItem("transaction-id")
-    return step.select(
-        *keep,
-        *[F.col("img").getField(n).alias(n) for n in ORDER_LINE_FIELDS],
-        F.col("m").getItem("operation").alias("operation"),
-        F.col("m").getItem("record-type").alias("record_type"),
-        F.try_to_timestamp(F.col("m").getItem("timestamp"),
+    event = F.struct(envelope_row_image(v).alias("img"), envelope_metadata_map(v).alias("m"))
+
+    def usable(e):
+        return ((e["m"].getItem("record-type") == "data") & e["m"].getItem("operation").isin(*operations)
+                & e["img"]["LINE_ID"].isNotNull())
+
+    kept = select_where(records, (), event, "e", usable)
+    tx = F.col("e.m").getItem("transaction-id")
+    return kept.select(
+        *[F.col("e.img").getField(n).alias(n.lower()) for n in ORDER_LINE_FIELDS],
+        F.col("e.m").getItem("operation").alias("operation"),
+        F.try_to_timestamp(F.col("e.m").getItem("timestamp"),
                            F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")).alias("change_ts"),
         F.when(tx.rlike(r"^-?[0-9]+$"), tx.try_cast("decimal(38,0)")).alias("transaction_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.payload import decode_payload, json_object, trade_message
 from tidewater.functions.values import day_hour, epoch_to_datetime, lenient_decimal, record_key
+from tidewater.operators.columns import select_where
 from tidewater.schemas import TRADE_FIELDS, TRADE_TABLE
 
 
@@ -58,10 +59,19 @@ def rejects_from_parsed(parsed: DataFrame, id_col: str = "seq_no") -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+def valid_trades(records: DataFrame, payload: str = "data", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns and the eight fields of records whose payload has a tradeId.
+
+    The payload is parsed once per record (see :func:`select_where`).
+    """
+    msg = trade_message(json_object(decode_payload(payload)))
+    kept = select_where(records, keep, msg, "msg", lambda m: m["tradeId"].isNotNull())
+    return kept.select(*keep, *[F.col("msg").getField(n).alias(n) for n in TRADE_FIELDS])
+
+
 def trade_rows(records: DataFrame, payload: str = "data", keep: tuple[str, ...] = ()) -> DataFrame:
     """The trade table rows of a batch or stream of records."""
-    fields = parse_trades(records, payload, keep).filter(F.col("tradeId").isNotNull())
-    return derive_trade_columns(fields, keep)
+    return derive_trade_columns(valid_trades(records, payload, keep), keep)
 
 
 def rejected_trades(records: DataFrame, payload: str = "data", id_col: str = "seq_no") -> DataFrame:

@@ -20,7 +20,7 @@ from tidewater.operators.columns import filter_not_null as with_value
 from tidewater.operators.columns import lowercase_columns as lowered
 from tidewater.operators.columns import project_columns as projected
 from tidewater.operators.order_lines import row_images
-from tidewater.operators.trades import parse_trades
+from tidewater.operators.trades import parse_trades, valid_trades
 from tidewater.session import input_table
 
 
@@ -110,8 +110,7 @@ def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    fields = parse_trades(input_table(spark, data_dir, "trade_records"), keep=("seq_no",))
-    return with_value(fields, "tradeId")
+    return valid_trades(input_table(spark, data_dir, "trade_records"), keep=("seq_no",))
 
 
 def epoch_to_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +126,8 @@ def day_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade records whose tradeId is present, with the eight fields."""
-    return _valid_trades(spark, data_dir)
+    """Trade records whose tradeId is present (an empty string counts), with the eight fields."""
+    return with_value(parse_trades(input_table(spark, data_dir, "trade_records"), keep=("seq_no",)), "tradeId")
 
 
 def lenient_add(spark: SparkSession, data_dir: str) -> DataFrame:

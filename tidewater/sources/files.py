@@ -25,9 +25,8 @@ def announced_paths(notices: DataFrame, payload: str = "data", keep: tuple[str,
     A notice is an object with the exactly-cased key ``filePath``; NULL,
     unreadable or differently shaped notices are skipped.
     """
-    return (notices.select(*keep, pick_field(json_object(decode_payload(payload)), "filePath")
-                           .alias("file_path"))
-            .filter(F.col("file_path").isNotNull()))
+    path = pick_field(json_object(decode_payload(payload)), "filePath")
+    return notices.select(*keep, F.explode(F.filter(F.array(path), lambda p: p.isNotNull())).alias("file_path"))
 
 
 class PathMap:
