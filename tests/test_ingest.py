@@ -135,3 +135,35 @@ def test_file_ingest_repeats_announcements_and_survives_replay(spark, tmp_path):
     by_line = sorted((r.line_id, r.order_date, r.year, r.month, r.record_key) for r in rows)
     assert by_line == [(1, dt.date(2024, 3, 5), "2024", "3", "10#1"), (1, dt.date(2024, 3, 5), "2024", "3", "10#1"),
                        (2, None, None, None, "10#2")]
+
+
+def test_compaction_folds_only_committed_loads(spark):
+    from tidewater.streaming.compaction import compact_loads
+    from tidewater.streaming.writer import LOAD_COLUMN
+    ws = new_workspace(spark, "compact-test")
+    landing, table = ws.path("capture"), ws.table("trades")
+    checkpoint = ws.checkpoint("compact-test", table)
+    hour = calendar.timegm((2026, 3, 1, 10, 0, 0))
+    rows = [_trade(i, str(i), hour + (i % 2) * 3600, "S%d" % (i % 7)) for i in range(3000)]
+    for part in (rows[:1500], rows[1500:]):
+        _append(spark, part, landing)
+        stream = kinesis_source(spark, "t", "us-east-1", "TRIM_HORIZON", capture=landing)
+        query = start_trade_ingest(spark, stream, table, checkpoint, rows_per_file=None,
+                                   trigger=trigger_options(available_now=True))
+        run_until_caught_up(query, True)
+    before = _multiset(read_loaded(spark, table))
+    loads = {r[0] for r in spark.table(table).select(LOAD_COLUMN).distinct().collect()}
+    assert len(loads) == 2
+    untouched = compact_loads(spark, table, target_bytes=20_000, committed={})
+    assert {r[0] for r in spark.table(table).select(LOAD_COLUMN).distinct().collect()} == loads
+    assert untouched.count() >= 4
+    query_id = str(query.id)
+    listing = compact_loads(spark, table, target_bytes=20_000, committed={query_id: 10**9}).collect()
+    assert _multiset(read_loaded(spark, table)) == before
+    remaining = {r[0] for r in spark.table(table).select(LOAD_COLUMN).distinct().collect()}
+    assert len(remaining) == 1 and next(iter(remaining)).startswith("compacted")
+    per_partition = {}
+    for r in listing:
+        per_partition.setdefault((r.day, r.hour), []).append(r)
+    assert sum(r.records for files in per_partition.values() for r in files) == 3000
+    assert all(len(files) > 1 for files in per_partition.values())

@@ -20,7 +20,7 @@ from tidewater.tables.writes import insert_select as append_by_position
 from tidewater.tables.writes import insert_values as append_values
 from tidewater.tables.writes import table_scan as scan
 
-TARGET_SIZE_PROPERTY = "write_target_data_file_size_bytes"
+TARGET_SIZE_PROPERTY = ddl.TARGET_SIZE_PROPERTY
 REFERENCE_PROPERTIES = {"format": "parquet", TARGET_SIZE_PROPERTY: "536870912"}
 
 
@@ -64,12 +64,6 @@ def create_with_properties(spark: SparkSession, data_dir: str,
     return ddl.table_properties(spark, table, list(props))
 
 
-def target_size_of(spark: SparkSession, table: str, default: int) -> int:
-    """The table's target data-file size property, or ``default``."""
-    rows = ddl.table_properties(spark, table, [TARGET_SIZE_PROPERTY]).collect()
-    return int(rows[0]["value"]) if rows else default
-
-
 def create_from_dataframe(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table created in one step from the sample rows."""
     ws = new_workspace(spark, "create_from_dataframe")

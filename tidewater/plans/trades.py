@@ -162,7 +162,7 @@ def fanout_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_scan(spark, table)
 
 
-def target_size_write(spark: SparkSession, data_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
+def target_size_write(spark: SparkSession, data_dir: str, target_bytes: int | None = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Files of the ingested trade table after compacting its committed loads."""
     ws = new_workspace(spark, "target_size_write")
     table, _, query = ingest_trades(spark, captured_kinesis_trades(spark, data_dir), ws, job="target_size_write")

@@ -107,6 +107,8 @@ def apply_job_settings(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(width))
     except Exception:
         pass
+    # Streaming queries report their progress through Spark's metrics system too.
+    spark.conf.set("spark.sql.streaming.metricsEnabled", "true")
 
 
 def new_workspace(spark: SparkSession, job: str) -> Workspace:

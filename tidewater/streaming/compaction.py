@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.streaming.writer import COMPACTED_PREFIX, LOAD_COLUMN, batch_of
 from tidewater.tables.audit import file_listing
-from tidewater.tables.ddl import partition_columns
+from tidewater.tables.ddl import partition_columns, target_file_size
 from tidewater.tables.rewrite import rewrite_partitions, rows_in_partitions, rows_per_target_file, sized_layout
 
 DEFAULT_TARGET_BYTES = 536_870_912
@@ -27,15 +27,20 @@ def committed_loads(loads: list[str], committed: dict[str, int] | None) -> list[
     return out
 
 
-def compact_loads(spark: SparkSession, name: str, target_bytes: int = DEFAULT_TARGET_BYTES,
+def compact_loads(spark: SparkSession, name: str, target_bytes: int | None = None,
                   committed: dict[str, int] | None = None) -> DataFrame:
     """Rewrite each data partition's committed loads into files near ``target_bytes``.
 
+    Without ``target_bytes`` the table's target-size property is used, else
+    512 MiB.
+
     ``committed`` maps a query id to its last committed batch id; loads of
     batches not yet committed are left alone, so a batch that may still be
     replayed keeps its own partition.  Rows are unchanged.  Returns the file
     listing afterwards.
     """
+    if target_bytes is None:
+        target_bytes = target_file_size(spark, name, DEFAULT_TARGET_BYTES)
     parts = partition_columns(spark, name)
     data_parts = [c for c in parts if c != LOAD_COLUMN]
     listing = file_listing(spark, name).cache()

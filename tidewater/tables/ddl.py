@@ -123,3 +123,12 @@ def dynamic_overwrite_in_force(spark: SparkSession, name: str) -> bool:
     if "partitionOverwriteMode=dynamic" in text.replace(" ", ""):
         return True
     return spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() == "dynamic"
+
+
+TARGET_SIZE_PROPERTY = "write_target_data_file_size_bytes"
+
+
+def target_file_size(spark: SparkSession, name: str, default: int) -> int:
+    """The table's target data-file size property in bytes, or ``default``."""
+    rows = table_properties(spark, name, [TARGET_SIZE_PROPERTY]).collect()
+    return int(rows[0]["value"]) if rows else default
