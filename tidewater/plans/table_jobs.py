@@ -21,7 +21,7 @@ from tidewater.tables.writes import insert_values as append_values
 from tidewater.tables.writes import table_scan as scan
 
 TARGET_SIZE_PROPERTY = ddl.TARGET_SIZE_PROPERTY
-REFERENCE_PROPERTIES = {"format": "parquet", TARGET_SIZE_PROPERTY: "536870912"}
+DEFAULT_PROPERTIES = {"format": "parquet", TARGET_SIZE_PROPERTY: "536870912"}
 
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def create_with_properties(spark: SparkSession, data_dir: str,
                            properties: dict[str, str] | None = None) -> DataFrame:
     """Properties set on a table created at a chosen location."""
     ws = new_workspace(spark, "create_with_properties")
-    props = dict(properties or REFERENCE_PROPERTIES)
+    props = dict(properties or DEFAULT_PROPERTIES)
     table = ws.table("with_properties")
     ddl.create_table(spark, table, SAMPLE_TABLE, location=ws.path("tables", "with_properties"),
                      properties=props)

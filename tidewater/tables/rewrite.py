@@ -25,6 +25,8 @@ from tidewater.tables.ddl import dynamic_overwrite_in_force, partition_columns,
 # Above this many touched partitions the rewrite reads the table through a
 # semi join instead of a literal partition predicate.
 MAX_LITERAL_PARTITIONS = 2000
+# Most repeated source keys probed in the target with a pushed-down IN filter.
+MAX_PROBE_KEYS = 10_000
 # Largest per-partition file plan that is broadcast to the writer tasks.
 MAX_BROADCAST_PARTITIONS = 200_000
 
@@ -179,16 +181,22 @@ def merge_into(spark: SparkSession, name: str, source: DataFrame, key: str) -> R
     files, parts = _table_files(spark, name)
     columns = spark.table(name).columns
     source = source.select(*columns)
-    per_key = (source.filter(F.col(key).isNotNull()).groupBy(key)
-               .agg(F.count(F.lit(1)).alias("_n")))
-    keyed = files.select("file_path", "bytes", key, *parts).join(per_key, key, "left")
-    per_file = _per_file(keyed, parts, F.col("_n")).cache()
-    worst = per_file.agg(F.max("_hit")).collect()[0][0]
-    if worst is not None and worst > 1:
-        per_file.unpersist()
-        offending = (keyed.filter(F.col("_n") > 1).select(key).limit(1).collect() or [[None]])[0][0]
-        raise MergeCardinalityError(
-            f"merge source has several rows for {key}={offending!r} that match the target")
+    repeated = (source.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(key))
+    sample = [r[0] for r in repeated.limit(MAX_PROBE_KEYS + 1).collect()]
+    if sample:
+        # Only keys repeated in the source can break the merge; probe the target for them alone.
+        if len(sample) <= MAX_PROBE_KEYS:
+            hits = spark.table(name).select(key).filter(F.col(key).isin(sample))
+        else:
+            hits = spark.table(name).select(key).join(repeated, key, "left_semi")
+        found = hits.limit(1).collect()
+        if found:
+            raise MergeCardinalityError(
+                f"merge source has several rows for {key}={found[0][0]!r} that match the target")
+    source_keys = source.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_n", F.lit(1))
+    keyed = files.select("file_path", "bytes", key, *parts).join(source_keys, key, "left")
+    per_file = _per_file(keyed, parts, F.col("_n"))
     touched, before = _scoped(spark, per_file, parts, set(_distinct_partitions(source, parts)))
     current = rows_in_partitions(spark, name, touched)
     new_rows = merge_upsert(current, source, key, check=False)
