@@ -40,6 +40,7 @@ def test_golden_walkthrough_and_its_statistics(spark):
         spark.catalog.refreshTable(table)
         if result is not None:
             summary = summarize_write(result.before, result.after, PARTS)
+            assert summary.collect()[0].asDict() == result.summary()
         else:
             summary = summarize_write(before, file_listing(spark, table), PARTS)
         log.record(table, summary, running_totals=result is not None)

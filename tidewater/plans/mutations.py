@@ -107,10 +107,8 @@ def delete_where(spark: SparkSession, data_dir: str, predicate: Column | None =
     return table_scan(spark, table)
 
 
-def _summary(result: RewriteResult | None) -> DataFrame | None:
-    if result is None:
-        return None
-    return summarize_write(result.before, result.after, PARTS)
+def _summary(result: RewriteResult | None) -> dict | None:
+    return None if result is None else result.summary()
 
 
 def run_mutation_sequence(spark: SparkSession, data_dir: str, ws: Workspace) -> tuple[str, WriteLog]:

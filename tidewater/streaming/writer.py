@@ -90,6 +90,17 @@ def first_attempt(spark: SparkSession, name: str, load: str) -> bool:
     return True
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """Spread a batch arriving on fewer partitions than the cluster has cores."""
+    try:
+        width = batch.sparkSession.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < width:
+            return batch.repartition(width)
+    except Exception:
+        pass
+    return batch
+
+
 class LoadWriter:
     """``foreachBatch`` function that appends each micro-batch replay-safely.
 
@@ -129,9 +140,7 @@ class LoadWriter:
         spark = batch.sparkSession
         load = load_id(self.query_id, batch_id)
         fresh = {name: first_attempt(spark, name, load) for name in self.targets}
-        width = spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < width:
-            batch = batch.repartition(width)
+        batch = _spread(batch)
         prepared = self.prepare(batch) if self.prepare else batch
         cache = self.rows_per_file is not None or len(self.targets) > 1
         if cache:

@@ -69,6 +69,24 @@ def summarize_write(before: DataFrame, after: DataFrame, part_cols: list[str],
         op.alias("operation"), *_SUMMARY[1:])
 
 
+def summarize_listings(before: list, after: list, part_cols: list[str]) -> dict:
+    """The counters of :func:`summarize_write` from listings already on the driver.
+
+    Totals describe the listed scope (the whole table when ``after`` lists it).
+    """
+    old = {r["file_path"]: r for r in before}
+    new = {r["file_path"]: r for r in after}
+    added = [r for p, r in new.items() if p not in old]
+    deleted = [r for p, r in old.items() if p not in new]
+    changed = {tuple(r[c] for c in part_cols) for r in added + deleted}
+    return {"operation": "overwrite" if deleted else "append",
+            "added_files": len(added), "deleted_files": len(deleted),
+            "added_records": sum(r["records"] for r in added),
+            "deleted_records": sum(r["records"] for r in deleted),
+            "changed_partitions": len(changed),
+            "total_files": len(new), "total_records": sum(r["records"] for r in new.values())}
+
+
 class WriteLog:
     """An append-only audit log of write summaries, kept as a Parquet table.
 
@@ -86,31 +104,36 @@ class WriteLog:
     def __init__(self, spark: SparkSession, log_table: str):
         self.spark = spark
         self.log_table = log_table
+        self._last_entry: dict[str, dict] = {}
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.SCHEMA.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {log_table} ({cols}) USING parquet")
 
     def _last(self, table: str):
+        if table in self._last_entry:
+            return self._last_entry[table]
         self.spark.catalog.refreshTable(self.log_table)
         rows = (self.spark.table(self.log_table).filter(F.col("table_name") == table)
                 .orderBy(F.col("sequence").desc()).limit(1).collect())
         return rows[0] if rows else None
 
-    def record(self, table: str, summary: DataFrame, running_totals: bool = True) -> int:
+    def record(self, table: str, summary: DataFrame | dict, running_totals: bool = True) -> int:
         """Append one summary row; totals carry on from the previous entry when asked.
 
         With ``running_totals`` the summary's own totals are ignored and the
         new totals are the previous ones plus added minus deleted, so a write
-        only needs listings of the partitions it touched.
+        only needs listings of the partitions it touched.  This log assumes it
+        is the table's only writer while it is in use.
         """
         last = self._last(table)
         seq = (last["sequence"] + 1) if last else 1
-        row = summary.collect()[0].asDict()
+        row = dict(summary) if isinstance(summary, dict) else summary.collect()[0].asDict()
         if running_totals and last is not None:
             row["total_files"] = last["total_files"] + row["added_files"] - row["deleted_files"]
             row["total_records"] = last["total_records"] + row["added_records"] - row["deleted_records"]
         entry = dict(row, table_name=table, sequence=seq)
         self.spark.createDataFrame([tuple(entry[f.name] for f in self.SCHEMA.fields)],
                                    self.SCHEMA).write.insertInto(self.log_table)
+        self._last_entry[table] = entry
         return seq
 
     def history(self, table: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.mutations import (MergeCardinalityError, delete_rows, matching_rows, merge_upsert,
                                            update_rows)
-from tidewater.tables.audit import file_listing
+from tidewater.tables.audit import file_listing, summarize_listings
 from tidewater.tables.ddl import dynamic_overwrite_in_force, partition_columns, sql_literal, table_columns
 
 # Above this many touched partitions the rewrite reads the table through a
@@ -33,10 +33,19 @@ MAX_BROADCAST_PARTITIONS = 200_000
 
 @dataclass
 class RewriteResult:
+    """What a partition rewrite did: touched and emptied partitions, file listings before and after."""
+
     touched: list[tuple]
     emptied: list[tuple]
     before: DataFrame
     after: DataFrame
+    parts: list[str]
+    before_rows: list
+    after_rows: list
+
+    def summary(self) -> dict:
+        """Counters of the write, computed from the two file listings (metadata only)."""
+        return summarize_listings(self.before_rows, self.after_rows, self.parts)
 
 
 def partition_filter(part_cols: list[str], values: list[tuple]) -> Column:
@@ -129,7 +138,8 @@ def rewrite_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touc
         after = [r for r in after if tuple(r[c] for c in parts) not in set(emptied)]
     return RewriteResult(touched=touched, emptied=emptied,
                          before=spark.createDataFrame(before, listing_schema),
-                         after=spark.createDataFrame(after, listing_schema))
+                         after=spark.createDataFrame(after, listing_schema),
+                         parts=parts, before_rows=before, after_rows=after)
 
 
 def _distinct_partitions(df: DataFrame, parts: list[str]) -> list[tuple]:
