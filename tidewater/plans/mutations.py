@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.values import lenient_add, plain_double_text
 from tidewater.operators.mutations import MergeCardinalityError
 from tidewater.schemas import SAMPLE_TABLE
-from tidewater.session import Workspace, input_table, new_workspace
+from tidewater.session import Workspace, input_table, materialize, new_workspace
 from tidewater.tables.audit import WriteLog, file_listing, summarize_write
 from tidewater.tables.ddl import create_table
 from tidewater.tables.rewrite import RewriteResult, delete_from, merge_into, update_table
@@ -116,7 +116,7 @@ def run_mutation_sequence(spark: SparkSession, data_dir: str, ws: Workspace) ->
     history = WriteLog(spark, ws.table("write_log"))
     table = ws.table("sample")
     create_table(spark, table, SAMPLE_TABLE)
-    empty = file_listing(spark, table).checkpoint(eager=True)
+    empty = materialize(file_listing(spark, table))
     batch_append(input_table(spark, data_dir, "mutable_rows"), table)
     spark.catalog.refreshTable(table)
     history.record(table, summarize_write(empty, file_listing(spark, table), PARTS), running_totals=False)
@@ -150,10 +150,10 @@ def write_summary(spark: SparkSession, data_dir: str, batch_no: int = 1) -> Data
     """Summary of one partition rewrite from whole-table listings before and after it."""
     ws = new_workspace(spark, "write_summary")
     table = load_sample_table(spark, data_dir, ws)
-    before = file_listing(spark, table).checkpoint(eager=True)
+    before = materialize(file_listing(spark, table))
     try_merge(spark, table, merge_source(spark, data_dir, batch_no))
     spark.catalog.refreshTable(table)
-    after = file_listing(spark, table).checkpoint(eager=True)
+    after = materialize(file_listing(spark, table))
     return summarize_write(before, after, PARTS)
 
 

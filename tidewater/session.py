@@ -126,3 +126,19 @@ def new_workspace(spark: SparkSession, job: str) -> Workspace:
 def input_table(spark: SparkSession, data_dir: str, name: str):
     """Read one captured input table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows are cached while the checkpoint is written, so the plan runs a
+    single time (an uncached checkpoint evaluates its input twice).  The
+    checkpoint lives in the session's checkpoint folder and survives the loss
+    of executors.
+    """
+    from pyspark import StorageLevel
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

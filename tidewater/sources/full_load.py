@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import materialize
+
 
 def like_pattern(pattern: str) -> re.Pattern:
     """A case-sensitive matcher for a SQL LIKE pattern (``%`` any text, ``_`` one character)."""
@@ -144,7 +146,7 @@ def full_load(spark: SparkSession, source, schema: str, root: str, pattern: str
         rows = _millis(source.read(schema, table))
         if files_per_table:
             rows = rows.repartition(files_per_table)
-        files = write_load_files(rows, folder).checkpoint(eager=True)
+        files = materialize(write_load_files(rows, folder))
         written.append(files)
         copied[table] = spark.read.schema(rows.schema).parquet(folder)
     if written:
