@@ -167,3 +167,25 @@ def test_compaction_folds_only_committed_loads(spark):
         per_partition.setdefault((r.day, r.hour), []).append(r)
     assert sum(r.records for files in per_partition.values() for r in files) == 3000
     assert all(len(files) > 1 for files in per_partition.values())
+
+
+def test_full_load_notices_feed_the_file_ingest(spark, small_dir):
+    from tidewater.operators.order_lines import file_order_lines
+    from tidewater.session import input_table
+    from tidewater.sources.full_load import FrameSource, full_load
+    ws = new_workspace(spark, "full-load-test")
+    lines = input_table(spark, small_dir, "line_source")
+    copied, notices = full_load(spark, FrameSource({("shopdb", "ORDER_LINE"): lines, ("shopdb", "OTHER"): lines}),
+                                "shopdb", ws.path("landing"), pattern="ORDER%", files_per_table=3)
+    assert set(copied) == {"ORDER_LINE"}
+    paths = [json.loads(r.data)["filePath"] for r in notices.collect()]
+    assert len(paths) == 3 and all(p.rsplit("/", 1)[1].startswith("LOAD") for p in paths)
+    capture = ws.path("notices")
+    spark.createDataFrame([(i, "s", "k", None, json.dumps({"filePath": p}).encode()) for i, p in enumerate(paths)],
+                          CAPTURE).write.parquet(capture)
+    table = ws.table("lines")
+    query = start_file_ingest(spark, kinesis_source(spark, "n", "us-east-1", "TRIM_HORIZON", capture=capture),
+                              table, ws.checkpoint("full-load-test", table),
+                              trigger=trigger_options(available_now=True))
+    run_until_caught_up(query, True)
+    assert _multiset(read_loaded(spark, table, ORDER_LINE_TABLE)) == _multiset(file_order_lines(lines))
