@@ -165,10 +165,12 @@ def _answer(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(flags for _, flags in rows), np.uint8)
 
 
-def _load(table: pa.Table, id_col: str, text_col: str, length: int) -> Block:
+def _load(table: pa.Table, id_col: str, text_col: str, length: int) -> tuple[pa.Table, Block]:
+    """The rows of a block in an order that each reading gives anew, and their contexts."""
     ids = table.column(id_col).cast(pa.int64()).fill_null(LAST_ID).to_numpy()
-    texts = table.column(text_col).cast(pa.binary()).to_pylist()
-    return Block(ids, [text or b"" for text in texts], length)
+    texts = [text or b"" for text in table.column(text_col).cast(pa.binary()).to_pylist()]
+    order = sorted(range(len(texts)), key=lambda row: (ids[row], texts[row]))
+    return table.take(order), Block(ids[order], [texts[row] for row in order], length)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
@@ -198,17 +200,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     flags = "block int, bucket int, flags binary"
 
     def send_contexts(table: pa.Table) -> pa.Table:
-        block = _load(table, id_col, text_col, length)
+        table, block = _load(table, id_col, text_col, length)
         return _dealt(table.column("__block")[0].as_py(), count, block.anchors, block.wholes, block.least)
 
     def send_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _load(table, id_col, text_col, length)
+        table, block = _load(table, id_col, text_col, length)
         _, hashes, ids = block.strings(_answer(answers))
         hashes, ids, _ = _distinct(hashes, ids)
         return _dealt(table.column("__block")[0].as_py(), count, hashes, None, ids)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _load(table, id_col, text_col, length)
+        table, block = _load(table, id_col, text_col, length)
         by_step = lambda step: _answer(answers.filter(pa.compute.equal(answers.column("step"), step)))
         return _without_repeats(table.drop(["__block"]), block, by_step(1), by_step(2), text_col)
 
