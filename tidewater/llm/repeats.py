@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ANCHOR_BYTES = 20
-SLICE = 1 << 20  # bytes hashed at a time
+SLICE = 1 << 18  # bytes hashed at a time, so that the arrays stay in the processor's cache
 EARLIER, CONTESTED = 1, 2
 LAST_ID = np.iinfo(np.int64).max
 
@@ -187,13 +187,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     Null texts are empty.  Rows that share an id don't count as earlier than
     each other; null ids come after all others.  ``blocks`` is the number of
     parts that the documents are dealt into, each read by one task at a time;
-    by default it is the session's number of shuffle partitions.
+    by default it is twice the session's number of shuffle partitions.
 
     Strings are equal if their 64-bit hashes are; whole contexts if 96 bits are.
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be over {ANCHOR_BYTES}")
-    count = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = blocks or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.drop("n_bytes", "n_removed", "n_spans")
     dealt = docs.withColumn("__block", F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int"))
     entries = "bucket int, block int, keys binary, wholes binary, ids binary"
@@ -214,9 +214,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         by_step = lambda step: _answer(answers.filter(pa.compute.equal(answers.column("step"), step)))
         return _without_repeats(table.drop(["__block"]), block, by_step(1), by_step(2), text_col)
 
-    texts = dealt.select("__block", id_col, text_col)
-    merged = texts.groupBy("__block").applyInArrow(send_contexts, entries).groupBy("bucket").applyInArrow(_merge, flags)
-    strings = (texts.groupBy("__block").cogroup(merged.groupBy("block")).applyInArrow(send_strings, entries)
+    # All three passes read the same columns, so that Spark shuffles the texts once and reuses them.
+    merged = dealt.groupBy("__block").applyInArrow(send_contexts, entries).groupBy("bucket").applyInArrow(_merge, flags)
+    strings = (dealt.groupBy("__block").cogroup(merged.groupBy("block")).applyInArrow(send_strings, entries)
                .groupBy("bucket").applyInArrow(_merge, flags))
     answers = merged.withColumn("step", F.lit(1)).unionAll(strings.withColumn("step", F.lit(2)))
     schema = docs.schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
