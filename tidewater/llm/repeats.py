@@ -149,8 +149,10 @@ def _merge(table: pa.Table) -> pa.Table:
     keys, wholes, ids = keys[order], wholes[order], ids[order]
     new_key = np.concatenate(([True], keys[1:] != keys[:-1]))
     new = new_key | np.concatenate(([True], wholes[1:] != wholes[:-1]))
-    earlier = ids[np.flatnonzero(new)][np.cumsum(new) - 1] < ids
-    several = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_key))[np.cumsum(new_key) - 1] > 1
+    spread = lambda starts, values: np.repeat(values, np.diff(starts, append=len(keys)))
+    firsts, first_keys = np.flatnonzero(new), np.flatnonzero(new_key)
+    earlier = spread(firsts, ids[firsts]) < ids
+    several = spread(first_keys, np.add.reduceat(new.astype(np.int32), first_keys) > 1)
     flags = np.empty(len(keys), np.uint8)
     flags[order] = np.where(earlier, EARLIER, np.where(several, CONTESTED, 0))
     ends = np.cumsum([0, *map(len, parts)])
@@ -193,7 +195,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be over {ANCHOR_BYTES}")
-    count = blocks or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = blocks or 2 * tasks
     docs = docs.drop("n_bytes", "n_removed", "n_spans")
     dealt = docs.withColumn("__block", F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int"))
     entries = "bucket int, block int, keys binary, wholes binary, ids binary"
@@ -201,13 +204,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def send_contexts(table: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
-        return _dealt(table.column("__block")[0].as_py(), count, block.anchors, block.wholes, block.least)
+        return _dealt(table.column("__block")[0].as_py(), tasks, block.anchors, block.wholes, block.least)
 
     def send_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
         _, hashes, ids = block.strings(_answer(answers))
         hashes, ids, _ = _distinct(hashes, ids)
-        return _dealt(table.column("__block")[0].as_py(), count, hashes, None, ids)
+        return _dealt(table.column("__block")[0].as_py(), tasks, hashes, None, ids)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
