@@ -135,7 +135,7 @@ def components(links: DataFrame) -> DataFrame:
         rest = moved.select(F.col("other").alias("a"), F.col("least").alias("b"))
         return own.unionAll(rest).where(F.col("a") != F.col("b")).distinct()
 
-    edges, before = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None
+    edges, before = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))), None
     while True:
         edges = materialize(towards_least(towards_least(edges, True), False))
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
