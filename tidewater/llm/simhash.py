@@ -57,6 +57,10 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return of_texts(text)
 
 
+def _near(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= most  # of signed numbers it would count the absolute value
+
+
 def _tree(prints: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that connect ``prints`` just as all pairs within ``most`` bits would, one fewer than members."""
     left = prints
@@ -64,7 +68,7 @@ def _tree(prints: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarra
         frontier, left = [left[0]], left[1:]
         while frontier and len(left):
             at = frontier.pop()
-            near = np.bitwise_count(left ^ at) <= most
+            near = _near(left, at, most)
             if near.any():
                 found, left = left[near], left[~near]
                 yield np.full(len(found), at), found
@@ -79,7 +83,7 @@ def _link_groups(most: int):
             starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
             sizes = np.diff(starts)
             pairs = starts[:-1][sizes == 2]
-            near = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= most]
+            near = pairs[_near(prints[pairs], prints[pairs + 1], most)]
             found = [(prints[near], prints[near + 1])]
             for at in np.flatnonzero(sizes > 2):
                 found.extend(_tree(prints[starts[at]:starts[at + 1]], most))
