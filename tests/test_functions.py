@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidewater.functions.payload import (decode_payload, envelope_row_image, flat_row_image, json_object,
+from tidewater.functions.payload import (decode_payload, envelope_row_image, flat_row_image, json_object, json_texts,
                                          pick_field, trade_message)
 from tidewater.functions.values import (cast_date, day_hour, epoch_to_datetime, lenient_add, plain_double_text,
                                         record_key)
@@ -31,6 +31,10 @@ PAYLOADS = [
     'null',
     '  {"tradeId": "8", "timestamp": "1771559987"}  ',
     '{"tradeId": "9", "quantity": true, "price": [1, 2]}',
+    '{"tradeId": 10, "quantity": 1e3, "price": 130.0, "timestamp": 1771553642.0, "description": "at \\"9.0\\", {12.50}"}',
+    '{"tradeId":-0.50,"description":"' + 'long \\n 1.0 ' * 20000 + '","price":12.50}',
+    '{"tradeId": "11", "price": 01.0}',
+    '{"tradeId": "12", 7.0: "x"}',
 ]
 
 
@@ -60,7 +64,7 @@ def _python_trade(payload):
 def test_trade_message_matches_python_json(spark):
     df = spark.createDataFrame([(i, p.encode("utf-8")) for i, p in enumerate(PAYLOADS)], "i int, data binary")
     got = {r.i: (tuple(r.m) if r.m is not None else None)
-           for r in df.select("i", trade_message(json_object(decode_payload("data"))).alias("m")).collect()}
+           for r in df.select("i", trade_message(json_texts(decode_payload("data"))).alias("m")).collect()}
     for i, p in enumerate(PAYLOADS):
         expected = _python_trade(p)
         if expected is not None and i == 12:

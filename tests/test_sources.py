@@ -1,9 +1,16 @@
 """Source option mapping and table-name patterns (no live stream services are needed)."""
 
+import os
+
 import pytest
 
+from tidewater.schemas import TRADE_TABLE
+from tidewater.session import new_workspace
+from tidewater.sources.files import scan_announced
 from tidewater.sources.full_load import like_pattern
-from tidewater.sources.streams import kafka_options, kinesis_endpoint, kinesis_options
+from tidewater.sources.streams import capture_stream, kafka_options, kinesis_endpoint, kinesis_options
+from tidewater.streaming.writer import ensure_loaded_table
+from tidewater.tables.ddl import create_if_not_exists
 
 
 def test_kinesis_options_follow_the_region():
@@ -28,6 +35,38 @@ def test_like_pattern_is_exact_and_case_sensitive():
     assert like_pattern("%").match("ORDER_LINE")
     assert like_pattern("ORDER%").match("ORDER_LINE")
     assert not like_pattern("order%").match("ORDER_LINE")
-    assert like_pattern("ORDER_LINE").match("ORDERXLINE")
+    assert like_pattern("ORDER_LINE").match("ORDER_LINE") and not like_pattern("ORDER_LINE").match("ORDERXLINE")
     assert not like_pattern("ORDER").match("ORDER_LINE")
     assert like_pattern("a.b%").match("a.bc") and not like_pattern("a.b%").match("axbc")
+
+
+def test_announced_files_are_found_however_their_path_is_written(spark):
+    root = new_workspace(spark, "announced").root.replace("file:", "", 1)
+    for folder, rows in (("a b", 2), ("plain", 3), ("c+d%é", 4)):
+        spark.range(rows).coalesce(1).write.parquet(f"{root}/{folder}")
+    paths = [(f"{root}/a b", 1), (f"file:{root}//plain", 2), (f"{root}/c+d%é", 1)]
+    files = [(str(next(p for p in _parts(path))), n) for path, n in paths]
+    assert scan_announced(spark, files).count() == 9
+    repeated = scan_announced(spark, files, repeat=True).groupBy("file_path").count().collect()
+    assert {r.file_path: r["count"] for r in repeated} == {files[0][0]: 2, files[1][0]: 6, files[2][0]: 4}
+
+
+def _parts(path):
+    """Data files of a folder, each path written as the folder's is."""
+    plain = path.replace("file:", "", 1)
+    return (f"{path}/{name}" for name in os.listdir(plain) if name.startswith("part-"))
+
+
+def test_a_capture_may_be_a_folder_named_like_a_file(spark):
+    path = new_workspace(spark, "capture").path("records.parquet")
+    spark.range(5).write.parquet(path)
+    query = (capture_stream(spark, path).writeStream.format("memory").queryName("captured").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("captured").count() == 5
+
+
+def test_ingest_refuses_a_table_that_a_replay_could_erase(spark):
+    table = new_workspace(spark, "guard").table("trades")
+    create_if_not_exists(spark, table, TRADE_TABLE)
+    with pytest.raises(ValueError, match="load_id"):
+        ensure_loaded_table(spark, table, TRADE_TABLE)

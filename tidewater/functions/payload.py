@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tidewater.schemas import (MONEY, ORDER_LINE_FIELDS, ORDER_LINE_INT_FIELDS,
                                ORDER_LINE_MONEY_FIELDS, TRADE_FIELDS)
 
+# Up to the next number of the outermost object: its opening brace, whole strings, and anything but a nested value;
+# then a well-formed number that is no key.
+_NEXT_NUMBER = (r'\G((?:^\s*+\{)?+(?:[^"0-9\[{-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|\s*+:)")
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -40,6 +44,15 @@ def json_object(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def json_texts(text: Column | str) -> Column:
+    """Like :func:`json_object`, but numbers of the outermost object are texts, digit for digit as written.
+
+    A VARIANT drops trailing zeros (``130.0`` would become ``130``).  Numbers
+    after a nested object or array are left as they are.
+    """
+    return F.try_parse_json(F.regexp_replace(_col(text), _NEXT_NUMBER, r'$1"$2"'))
+
+
 def _struct_of_strings(names: list[str]) -> str:
     return "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
 

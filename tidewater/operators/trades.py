@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.payload import decode_payload, json_object, trade_message
+from tidewater.functions.payload import decode_payload, json_texts, trade_message
 from tidewater.functions.values import day_hour, epoch_to_datetime, lenient_decimal, record_key
 from tidewater.operators.columns import select_where
 from tidewater.schemas import TRADE_FIELDS, TRADE_TABLE
@@ -24,12 +24,12 @@ def parse_trade_records(records: DataFrame, payload: str = "data", keep: tuple[s
     ``msg`` is NULL when the payload is NULL, empty or not a JSON object.
     """
     text = decode_payload(payload)
-    return records.select(*keep, text.alias("raw"), trade_message(json_object(text)).alias("msg"))
+    return records.select(*keep, text.alias("raw"), trade_message(json_texts(text)).alias("msg"))
 
 
 def parse_trades(records: DataFrame, payload: str = "data", keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus the eight trade fields (original case), nothing filtered."""
-    parsed = records.select(*keep, trade_message(json_object(decode_payload(payload))).alias("msg"))
+    parsed = records.select(*keep, trade_message(json_texts(decode_payload(payload))).alias("msg"))
     return parsed.select(*keep, *[F.col("msg").getField(n).alias(n) for n in TRADE_FIELDS])
 
 
@@ -64,7 +64,7 @@ def valid_trades(records: DataFrame, payload: str = "data", keep: tuple[str, ...
 
     The payload is parsed once per record (see :func:`select_where`).
     """
-    msg = trade_message(json_object(decode_payload(payload)))
+    msg = trade_message(json_texts(decode_payload(payload)))
     kept = select_where(records, keep, msg, "msg", lambda m: m["tradeId"].isNotNull())
     return kept.select(*keep, *[F.col("msg").getField(n).alias(n) for n in TRADE_FIELDS])
 

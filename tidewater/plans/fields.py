@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.payload import (decode_payload as payload_text, envelope_metadata_map,
-                                         envelope_row_image, flat_row_image, json_object, trade_message)
+                                         envelope_row_image, flat_row_image, json_object, json_texts,
+                                         trade_message)
 from tidewater.functions.payload import pick_field as field_of
 from tidewater.functions.values import cast_date as to_utc_date
 from tidewater.functions.values import day_hour as day_and_hour
@@ -32,7 +33,7 @@ def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_json_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade record's payload parsed against the eight text fields."""
     records = input_table(spark, data_dir, "trade_records")
-    return records.select("seq_no", trade_message(json_object(payload_text("data"))).alias("parsed"))
+    return records.select("seq_no", trade_message(json_texts(payload_text("data"))).alias("parsed"))
 
 
 def parse_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

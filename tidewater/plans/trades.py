@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.payload import decode_payload, json_object, trade_message
+from tidewater.functions.payload import decode_payload, json_texts, trade_message
 from tidewater.functions.values import epoch_seconds
 from tidewater.operators.trades import (hourly_notional, parse_trade_records, rejects_from_parsed,
                                         trade_rows, trade_rows_from_parsed)
@@ -225,7 +225,7 @@ SELECT day, hour, COUNT(*) AS rows FROM rows GROUP BY day, hour
 
 
 def _message_field(payload: str, name: str):
-    return trade_message(json_object(decode_payload(payload))).getField(name)
+    return trade_message(json_texts(decode_payload(payload))).getField(name)
 
 
 def replayed_payloads(records: DataFrame, payload: str = "data", id_col: str = "seq_no") -> DataFrame:

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.payload import decode_payload, json_object, pick_field
 
-# Most announced paths one batch may broadcast to its file scan.
-MAX_PATHS_PER_BATCH = 100_000
+
+def qualified(spark: SparkSession, path: str) -> tuple:
+    """The file system of ``path`` and the path with its scheme, as Hadoop objects."""
+    plain = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = plain.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(plain)
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -42,12 +46,9 @@ class PathMap:
         return path
 
 
-def _plain(path_col):
-    return F.regexp_replace(path_col, r"^file:(//)?(?=/)", "")
-
-
-def _plain_text(path: str) -> str:
-    return re.sub(r"^file:(//)?(?=/)", "", path)
+def _without_host(uri: str) -> str:
+    """A local file's URI in one form, whether it was written with an empty host or without any."""
+    return re.sub(r"^file:(//)?(?=/)", "", uri)
 
 
 def scan_announced(spark: SparkSession, counts: list[tuple[str, int]],
@@ -56,19 +57,21 @@ def scan_announced(spark: SparkSession, counts: list[tuple[str, int]],
 
     Each distinct file is read once; the rows get ``file_path`` = the
     announced path.  With ``repeat`` a file's rows appear once per
-    announcement.  Returns None when there is nothing to read.
+    announcement.  Returns None when there is nothing to read.  A row whose
+    file cannot be told fails the scan rather than being dropped.
     """
     if not counts:
         return None
-    if len(counts) > MAX_PATHS_PER_BATCH:
-        raise ValueError(f"a batch names {len(counts)} files; split it into smaller batches")
     resolve = resolve or (lambda p: p)
-    mapping = [(_plain_text(resolve(p)), p, int(n)) for p, n in counts]
-    data = spark.read.parquet(*sorted({m[0] for m in mapping}))
+    places = [qualified(spark, resolve(p))[1] for p, _ in counts]
+    mapping = [(_without_host(place.toUri().toString()), p, int(n)) for place, (p, n) in zip(places, counts)]
+    data = spark.read.parquet(*sorted({place.toString() for place in places}))
     names = spark.createDataFrame(mapping, "physical string, file_path string, announcements int")
-    rows = data.withColumn("physical", _plain(F.col("_metadata.file_path")))
-    # The mapping has one row per announced path, bounded above; it is broadcast.
-    joined = rows.join(F.broadcast(names), "physical", "inner").drop("physical")
+    rows = data.withColumn("physical", F.regexp_replace("_metadata.file_path", r"^file:(//)?(?=/)", ""))
+    unknown = F.raise_error(F.concat(F.lit("no notice names the file "), F.col("physical")))
+    joined = (rows.join(names, "physical", "left")
+              .withColumns({"file_path": F.coalesce("file_path", unknown.cast("string")),
+                            "announcements": F.coalesce("announcements", unknown.cast("int"))}).drop("physical"))
     if repeat:
         joined = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("announcements"))))
         joined = joined.drop("_copy")

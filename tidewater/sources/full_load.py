@@ -21,11 +21,8 @@ from tidewater.session import materialize
 
 
 def like_pattern(pattern: str) -> re.Pattern:
-    """A case-sensitive matcher for a SQL LIKE pattern (``%`` any text, ``_`` one character)."""
-    out = []
-    for ch in pattern:
-        out.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
-    return re.compile("^" + "".join(out) + "$", re.S)
+    """A case-sensitive matcher for table names, in which ``%`` stands for any text and all else for itself."""
+    return re.compile(".*".join(map(re.escape, pattern.split("%"))) + r"\Z", re.S)
 
 
 class FrameSource:

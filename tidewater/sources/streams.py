@@ -11,11 +11,12 @@ columns, so every job runs unchanged on a live stream or a capture.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.files import qualified
+
 KINESIS_POSITIONS = ("TRIM_HORIZON", "LATEST")
 KAFKA_OFFSETS = ("earliest", "latest")
 
@@ -53,7 +54,8 @@ def capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file:", "", 1)):
+    system, place = qualified(spark, path)
+    if system.getFileStatus(place).isFile():
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -65,14 +67,15 @@ def _after_start(df: DataFrame, time_col: str) -> DataFrame:
 
 
 def kinesis_source(spark: SparkSession, stream_name: str, region: str,
-                   starting_position: str = "LATEST", capture: str | None = None) -> DataFrame:
+                   starting_position: str = "LATEST", capture: str | None = None,
+                   use_instance_profile: bool | None = None) -> DataFrame:
     """A Kinesis stream as (data, partition_key, seq_no, arrival_ts).
 
     ``TRIM_HORIZON`` reads from the oldest record, ``LATEST`` only records
     arriving after the query starts.  With ``capture`` the records come from
     a Parquet capture of the stream instead of the service.
     """
-    opts = kinesis_options(stream_name, region, starting_position)
+    opts = kinesis_options(stream_name, region, starting_position, use_instance_profile)
     if capture is not None:
         records = capture_stream(spark, capture).select("data", "partition_key", "seq_no", "arrival_ts")
         return _after_start(records, "arrival_ts") if opts["startingposition"] == "LATEST" else records

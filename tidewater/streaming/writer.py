@@ -32,8 +32,16 @@ def loaded_table_def(table: TableDef) -> TableDef:
 
 
 def ensure_loaded_table(spark: SparkSession, name: str, table: TableDef) -> bool:
-    """Create the stream target if absent; an existing table is left alone."""
-    return create_if_not_exists(spark, name, loaded_table_def(table))
+    """Create the stream target if absent; an existing table is left alone.
+
+    A replayed batch overwrites its own ``load_id`` partition.  In a table
+    without that partition it would overwrite rows of others, so such a table
+    is refused.
+    """
+    created = create_if_not_exists(spark, name, loaded_table_def(table))
+    if LOAD_COLUMN not in partition_columns(spark, name):
+        raise ValueError(f"{name} has no {LOAD_COLUMN} partition, so a replayed batch could erase its rows")
+    return created
 
 
 def read_loaded(spark: SparkSession, name: str, table: TableDef | None = None) -> DataFrame:
