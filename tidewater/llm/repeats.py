@@ -156,6 +156,7 @@ def _merge(table: pa.Table) -> pa.Table:
     flags = np.empty(len(keys), np.uint8)
     flags[order] = np.where(earlier, EARLIER, np.where(several, CONTESTED, 0))
     ends = np.cumsum([0, *map(len, parts)])
+    pa.default_memory_pool().release_unused()
     return pa.table([table.column("block"), table.column("bucket"),
                      pa.array([flags[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
                     ["block", "bucket", "flags"])
@@ -188,15 +189,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     Null texts are empty.  Rows that share an id don't count as earlier than
     each other; null ids come after all others.  ``blocks`` is the number of
-    parts that the documents are dealt into, each read by one task at a time;
-    by default it is twice the session's number of shuffle partitions.
+    parts that the documents are dealt into, each of which has to fit in a
+    task's memory; by default it is somewhat over the session's number of
+    shuffle partitions.
 
     Strings are equal if their 64-bit hashes are; whole contexts if 96 bits are.
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be over {ANCHOR_BYTES}")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = blocks or 2 * tasks
+    count = blocks or 48 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.drop("n_bytes", "n_removed", "n_spans")
     dealt = docs.withColumn("__block", F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int"))
     entries = "bucket int, block int, keys binary, wholes binary, ids binary"
@@ -204,13 +205,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def send_contexts(table: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
-        return _dealt(table.column("__block")[0].as_py(), tasks, block.anchors, block.wholes, block.least)
+        return _dealt(table.column("__block")[0].as_py(), count, block.anchors, block.wholes, block.least)
 
     def send_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
         _, hashes, ids = block.strings(_answer(answers))
         hashes, ids, _ = _distinct(hashes, ids)
-        return _dealt(table.column("__block")[0].as_py(), tasks, hashes, None, ids)
+        return _dealt(table.column("__block")[0].as_py(), count, hashes, None, ids)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
