@@ -59,8 +59,9 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     The row with the largest id stays; of repeated rows with that id, one stays.
     """
+    # One key of digest and id for both steps, so that the texts are shuffled once and not again to drop repeats.
+    row = lambda digest, ident: F.concat(digest, F.coalesce(F.concat(F.lit(":"), ident.cast("string")), F.lit("")))
     kept = (exact_groups(docs, id_col, text_col).where("kept")
-            .select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha")).distinct())
-    marked = docs.withColumn("__digest", F.sha2(fold_case(F.col(text_col)), 256))
-    same = marked[id_col].eqNullSafe(kept["__id"]) & (marked["__digest"] == kept["__sha"])
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_col, "__digest"]).drop("__digest")
+            .select(row(F.col("text_sha256"), F.col("doc_id")).alias("__row")).distinct())
+    marked = docs.withColumn("__row", row(F.sha2(fold_case(F.col(text_col)), 256), F.col(id_col)))
+    return marked.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
