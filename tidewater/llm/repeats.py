@@ -38,12 +38,12 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def _tables() -> dict[str, np.ndarray]:
-    """Powers of the base and of its inverse, and a random number for each byte value."""
+    """Powers of the base and of its inverse, and two random numbers for each byte value."""
     if not _powers:
         count = SLICE + 4096
         for name, base in (("up", _BASE), ("down", _INVERSE)):
             _powers[name] = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(count, base))), dtype=np.uint64)
-        _powers["byte"] = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64)
+        _powers["byte"], _powers["check"] = np.random.default_rng(50).integers(1, 1 << 63, (2, 256), np.uint64)
     return _powers
 
 
@@ -60,7 +60,7 @@ class Block:
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([0, *map(len, texts)])
         parts = [self._contexts(at) for at in range(0, max(0, len(self.data) - length + 1), SLICE)]
-        empty = [np.empty(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint32)]
+        empty = [np.empty(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64)]
         #: First and last string of each context, the hash of its anchor, and of itself with the anchor's place.
         self.first, self.last, anchors, wholes = (np.concatenate(side) for side in zip(empty, *parts))
         self.ids = ids[np.searchsorted(self.ends, self.first, side="right") - 1] if len(ids) else ids
@@ -100,33 +100,35 @@ class Block:
         first, last = np.flatnonzero(border[:-1] & inside), np.flatnonzero(border[1:] & inside)
         whole = (sums[last + length] - sums[first]) * table["down"][first]
         shape = ((anchor[first] - first) << 32 | (last - first)).astype(np.uint64)
-        return first + at, last + at, hashes[anchor[first]], (_mixed(whole ^ _mixed(shape)) >> np.uint64(32)).astype(np.uint32)
+        return first + at, last + at, hashes[anchor[first]], _mixed(whole ^ _mixed(shape))
 
     def strings(self, flags: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, hash and id of the strings of contested contexts, as their first document has them."""
+        """Start, hash, check hash and id of the strings of contested contexts, as their first document has them."""
         chosen = np.flatnonzero((flags[self.which] == CONTESTED) & (self.ids == self.least[self.which]))
         counts = (self.last - self.first)[chosen] + 1
         starts = np.arange(counts.sum()) + np.repeat(self.first[chosen] - np.cumsum(counts) + counts, counts)
-        hashes, table = np.zeros(len(starts), np.uint64), _tables()
+        hashes, checks, table = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64), _tables()
         for i in range(self.length):
-            hashes += table["byte"][self.data[starts + i]] * table["up"][i]
-        return starts, _mixed(hashes), np.repeat(self.ids[chosen], counts)
+            data = self.data[starts + i]
+            hashes += table["byte"][data] * table["up"][i]
+            checks = (checks + table["check"][data]) * _MIX
+        return starts, _mixed(hashes), _mixed(checks), np.repeat(self.ids[chosen], counts)
 
 
-def _distinct(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different hashes in order, their smallest ids, and which of them each string has."""
-    order = np.lexsort((ids, hashes))
+def _distinct(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Different strings in order (hash, check hash, smallest id), and which of them each string is."""
+    order = np.lexsort((ids, checks, hashes))
     new = np.ones(len(order), bool)
-    new[1:] = hashes[order][1:] != hashes[order][:-1]
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0)
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
-    return hashes[order][new], ids[order][new], which
+    return hashes[order][new], checks[order][new], ids[order][new], which
 
 
-def _dealt(block: int, buckets: int, keys: np.ndarray, wholes: np.ndarray | None, ids: np.ndarray) -> pa.Table:
+def _dealt(block: int, buckets: int, keys: np.ndarray, wholes: np.ndarray, ids: np.ndarray) -> pa.Table:
     """Sorted entries of a block, one row for each range of keys that some task merges."""
     cuts = np.searchsorted(keys >> np.uint64(32), (np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets))
-    rows = [(bucket, block, keys[a:b].tobytes(), b"" if wholes is None else wholes[a:b].tobytes(), ids[a:b].tobytes())
+    rows = [(bucket, block, keys[a:b].tobytes(), wholes[a:b].tobytes(), ids[a:b].tobytes())
             for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     return pa.table([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [[]] * 5, kinds)],
@@ -142,9 +144,7 @@ def _merge(table: pa.Table) -> pa.Table:
     read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
     parts = read("keys", np.uint64)
     keys, ids = np.concatenate(parts), np.concatenate(read("ids", np.int64))
-    wholes = np.concatenate(read("wholes", np.uint32))
-    if not len(wholes):
-        wholes = np.zeros(len(keys), np.uint32)
+    wholes = np.concatenate(read("wholes", np.uint64))
     order = np.lexsort((ids, wholes, keys))
     keys, wholes, ids = keys[order], wholes[order], ids[order]
     new_key = np.concatenate(([True], keys[1:] != keys[:-1]))
@@ -193,7 +193,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     task's memory; by default it is somewhat over the session's number of
     shuffle partitions.
 
-    Strings are equal if their 64-bit hashes are; whole contexts if 96 bits are.
+    Strings are equal if their 64-bit hashes are and a second, independent one
+    confirms it; contexts if the hashes of their anchors and of all their bytes are.
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be over {ANCHOR_BYTES}")
@@ -209,9 +210,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def send_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
-        _, hashes, ids = block.strings(_answer(answers))
-        hashes, ids, _ = _distinct(hashes, ids)
-        return _dealt(table.column("__block")[0].as_py(), count, hashes, None, ids)
+        _, hashes, checks, ids = block.strings(_answer(answers))
+        hashes, checks, ids, _ = _distinct(hashes, checks, ids)
+        return _dealt(table.column("__block")[0].as_py(), count, hashes, checks, ids)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
@@ -229,8 +230,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
 def _without_repeats(table: pa.Table, block: Block, flags: np.ndarray, string_flags: np.ndarray, text_col: str) -> pa.Table:
     gone = (flags[block.which] == EARLIER) | (block.least[block.which] < block.ids)
-    starts, hashes, ids = block.strings(flags)
-    _, least, which = _distinct(hashes, ids)
+    starts, hashes, checks, ids = block.strings(flags)
+    _, _, least, which = _distinct(hashes, checks, ids)
     starts = starts[(string_flags[which] == EARLIER) | (least[which] < ids)]
     change = (np.bincount(block.first[gone], minlength=len(block.data) + 1)
               - np.bincount(block.last[gone] + block.length, minlength=len(block.data) + 1)
