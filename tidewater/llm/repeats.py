@@ -112,7 +112,7 @@ class Block:
             data = self.data[starts + i]
             hashes += table["byte"][data] * table["up"][i]
             checks = (checks + table["check"][data]) * _MIX
-        return starts, _mixed(hashes), _mixed(checks), np.repeat(self.ids[chosen], counts)
+        return starts, _mixed(hashes), checks >> np.uint64(32), np.repeat(self.ids[chosen], counts)
 
 
 def _distinct(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -125,10 +125,20 @@ def _distinct(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[
     return hashes[order][new], checks[order][new], ids[order][new], which
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all first bytes first, then all second ones: a shuffle compresses high bytes away."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(planes: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _dealt(block: int, buckets: int, keys: np.ndarray, wholes: np.ndarray, ids: np.ndarray) -> pa.Table:
     """Sorted entries of a block, one row for each range of keys that some task merges."""
     cuts = np.searchsorted(keys >> np.uint64(32), (np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets))
-    rows = [(bucket, block, keys[a:b].tobytes(), wholes[a:b].tobytes(), ids[a:b].tobytes())
+    steps = lambda sorted_keys: np.diff(sorted_keys, prepend=np.uint64(0))
+    rows = [(bucket, block, _planes(steps(keys[a:b])), _planes(wholes[a:b]), _planes(ids[a:b]))
             for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     return pa.table([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [[]] * 5, kinds)],
@@ -141,8 +151,8 @@ def _merge(table: pa.Table) -> pa.Table:
     ``EARLIER``: another block has the same entry from a smaller id.
     ``CONTESTED``: no, but the anchor also stands in a different context.
     """
-    read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-    parts = read("keys", np.uint64)
+    read = lambda name, kind: [_from_planes(x, kind) for x in table.column(name).to_pylist()]
+    parts = [np.cumsum(steps, dtype=np.uint64) for steps in read("keys", np.uint64)]
     keys, ids = np.concatenate(parts), np.concatenate(read("ids", np.int64))
     wholes = np.concatenate(read("wholes", np.uint64))
     order = np.lexsort((ids, wholes, keys))
@@ -193,8 +203,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     task's memory; by default it is somewhat over the session's number of
     shuffle partitions.
 
-    Strings are equal if their 64-bit hashes are and a second, independent one
-    confirms it; contexts if the hashes of their anchors and of all their bytes are.
+    Strings are equal if their 64-bit hashes are and a second, independent one of
+    32 bits confirms it; contexts if the hashes of their anchors and of all their bytes are.
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be over {ANCHOR_BYTES}")
