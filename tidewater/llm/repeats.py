@@ -100,7 +100,8 @@ class Block:
         first, last = np.flatnonzero(border[:-1] & inside), np.flatnonzero(border[1:] & inside)
         whole = (sums[last + length] - sums[first]) * table["down"][first]
         shape = ((anchor[first] - first) << 32 | (last - first)).astype(np.uint64)
-        return first + at, last + at, hashes[anchor[first]], _mixed(whole ^ _mixed(shape))
+        # Different anchors with an equal hash only cost a closer look, so 48 bits of it will do.
+        return first + at, last + at, hashes[anchor[first]] & ~np.uint64(0xFFFF), _mixed(whole ^ _mixed(shape))
 
     def strings(self, flags: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, hash, check hash and id of the strings of contested contexts, as their first document has them."""
