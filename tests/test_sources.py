@@ -7,7 +7,7 @@ import pytest
 from tidewater.schemas import TRADE_TABLE
 from tidewater.session import new_workspace
 from tidewater.sources.files import scan_announced
-from tidewater.sources.full_load import like_pattern
+from tidewater.sources.full_load import FrameSource, full_load, like_pattern
 from tidewater.sources.streams import capture_stream, kafka_options, kinesis_endpoint, kinesis_options
 from tidewater.streaming.writer import ensure_loaded_table
 from tidewater.tables.ddl import create_if_not_exists
@@ -70,3 +70,16 @@ def test_ingest_refuses_a_table_that_a_replay_could_erase(spark):
     create_if_not_exists(spark, table, TRADE_TABLE)
     with pytest.raises(ValueError, match="load_id"):
         ensure_loaded_table(spark, table, TRADE_TABLE)
+
+
+def test_full_load_writes_named_files_once(spark):
+    root = new_workspace(spark, "load").path("landing")
+    rows = spark.range(6).selectExpr("id", "timestamp_micros(1700000000123456 + id) AS at")
+    source = FrameSource({("shop", "LINES"): rows, ("shop", "OTHER"): rows})
+    copied, notices = full_load(spark, source, "shop", root, "LINE%", files_per_table=2)
+    assert list(copied) == ["LINES"] and copied["LINES"].count() == 6
+    assert {r[0].microsecond for r in copied["LINES"].select("at").collect()} == {123000}
+    paths = [r[0] for r in notices.selectExpr("get_json_object(data, '$.filePath')").collect()]
+    assert len(paths) == 2 and all("/shop/LINES/LOAD" in path for path in paths)
+    with pytest.raises(Exception, match="already exists"):
+        full_load(spark, source, "shop", root, "LINE%")

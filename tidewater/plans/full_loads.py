@@ -13,11 +13,12 @@ SOURCE_TABLE = "ORDER_LINE"
 
 
 def full_load(spark: SparkSession, data_dir: str, pattern: str = "%") -> DataFrame:
-    """Rows copied from shopdb.ORDER_LINE (the ``line_source`` input) to its load folder."""
+    """Rows copied from shopdb.ORDER_LINE (the ``line_source`` input) to its load folder; none if ``pattern`` does not match."""
     ws = new_workspace(spark, "full_load")
-    source = FrameSource({(SOURCE_SCHEMA, SOURCE_TABLE): input_table(spark, data_dir, "line_source")})
+    lines = input_table(spark, data_dir, "line_source")
+    source = FrameSource({(SOURCE_SCHEMA, SOURCE_TABLE): lines})
     copied, _ = copy_tables(spark, source, SOURCE_SCHEMA, ws.path("landing"), pattern)
-    return copied[SOURCE_TABLE]
+    return copied.get(SOURCE_TABLE, lines.limit(0))
 
 
 # Reference SQL (DuckDB): the source rows with timestamps truncated to milliseconds.

@@ -1,11 +1,10 @@
 """Full load: copy source tables to Parquet folders and announce the files.
 
 Each source table matching a schema and a name pattern is written to
-``<root>/<schema>/<TABLE>/`` as Parquet files named ``LOAD<n>.parquet``, with
-timestamps stored at millisecond precision (truncated).  Every written file
-yields one ``{"filePath": ...}`` notice, the message the file-notification
-ingest consumes.  Each Spark task writes its own file, named by its
-partition number, so a retried or speculative task rewrites the same file.
+``<root>/<schema>/<TABLE>/`` as Parquet files whose names start with ``LOAD``,
+with timestamps stored at millisecond precision (truncated).  Every written
+file yields one ``{"filePath": ...}`` notice, the message the
+file-notification ingest consumes.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import materialize
-
 
 def like_pattern(pattern: str) -> re.Pattern:
     """A case-sensitive matcher for table names, in which ``%`` stands for any text and all else for itself."""
@@ -88,43 +85,21 @@ def _millis(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-_WRITTEN = T.StructType([T.StructField("file_path", T.StringType()),
-                         T.StructField("records", T.LongType())])
-
-
 def write_load_files(df: DataFrame, folder: str) -> DataFrame:
-    """Write each partition of ``df`` as ``<folder>/LOAD<n>.parquet``; returns (file_path, records).
+    """Write ``df`` to ``folder`` as ``LOAD*.parquet`` files; returns their paths (``file_path``).
 
-    Runs on the executors; the returned DataFrame must be evaluated once
-    (it is, by :func:`full_load`).
+    The folder must not exist yet, so the rows of an earlier load can neither
+    be mixed with these nor be lost.
     """
-    folder = folder.rstrip("/")
-
-    def write(batches):
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-        from pyspark import TaskContext
-        part = TaskContext.get().partitionId()
-        path = f"{folder}/LOAD{part + 1:08d}.parquet"
-        filesystem, inner = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-        filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-        writer, records = None, 0
-        with filesystem.open_output_stream(inner) as sink:
-            for batch in batches:
-                if writer is None:
-                    writer = pq.ParquetWriter(sink, batch.schema, coerce_timestamps="ms",
-                                              allow_truncated_timestamps=True)
-                writer.write_batch(batch)
-                records += batch.num_rows
-            if writer is not None:
-                writer.close()
-        if writer is None:
-            filesystem.delete_file(inner)
-        else:
-            yield pa.RecordBatch.from_pydict({"file_path": [path], "records": [records]})
-
-    return df.mapInArrow(write, _WRITTEN)
+    spark, setting = df.sparkSession, "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "TIMESTAMP_MILLIS")
+    try:
+        df.write.option("mapreduce.output.basename", "LOAD").parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
+    # Only the paths are read, not the contents.
+    return spark.read.format("binaryFile").load(folder).select(F.col("path").alias("file_path"))
 
 
 def full_load(spark: SparkSession, source, schema: str, root: str, pattern: str = "%",
@@ -132,7 +107,8 @@ def full_load(spark: SparkSession, source, schema: str, root: str, pattern: str
     """Copy every ``schema`` table whose name matches ``pattern`` to ``<root>/<schema>/<TABLE>/``.
 
     Returns the copied rows per table (read back from the written files) and
-    the notices, one ``{"filePath": path}`` JSON text per written file.
+    the notices, one ``{"filePath": path}`` JSON text per written file.  A
+    repeated load needs another ``root``.
     """
     matcher = like_pattern(pattern)
     copied, written = {}, []
@@ -143,14 +119,13 @@ def full_load(spark: SparkSession, source, schema: str, root: str, pattern: str
         rows = _millis(source.read(schema, table))
         if files_per_table:
             rows = rows.repartition(files_per_table)
-        files = materialize(write_load_files(rows, folder))
-        written.append(files)
+        written.append(write_load_files(rows, folder))
         copied[table] = spark.read.schema(rows.schema).parquet(folder)
     if written:
         listing = written[0]
         for w in written[1:]:
             listing = listing.unionByName(w)
     else:
-        listing = spark.createDataFrame([], _WRITTEN)
+        listing = spark.createDataFrame([], "file_path string")
     notices = listing.select(F.to_json(F.struct(F.col("file_path").alias("filePath"))).alias("data"))
     return copied, notices
