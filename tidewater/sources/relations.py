@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidewater.tables.ddl import sql_literal
 
@@ -22,7 +23,7 @@ def inline_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     ``schema`` is a DDL string such as ``"id bigint, name string"``; literals
     are cast to it, so integer literals widen and text keeps its spelling.
     """
-    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    fields = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema)]
     rows = list(rows)
     if not rows:
         return spark.createDataFrame([], schema)
