@@ -18,8 +18,15 @@ from tidewater.session import input_table, shared_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
-    found = docs.withColumn("__lang", language.language_of(F.col("text"), language.language_profiles(docs))["lang"])
+    """Drop documents in which no language can be told: null texts and texts without letters.
+
+    Where ``lang`` names no language at all there is nothing to compare with,
+    so every text with a letter stays.
+    """
+    profiles = language.language_profiles(docs.where(F.col("lang") != language.UNDETERMINED))
+    if not profiles:
+        return docs.where(language.has_letters(F.col("text")))
+    found = docs.withColumn("__lang", language.language_of(F.col("text"), profiles)["lang"])
     return found.where(F.col("__lang") != language.UNDETERMINED).drop("__lang")
 
 

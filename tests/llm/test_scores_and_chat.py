@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import chat, language, quality, queries, toxicity
 from tests.conftest import DATA_ROOT
 
@@ -32,6 +33,15 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("labels", [[None] * 5, ["und"] * 5, ["en", "de", None, None, None]])
+def test_language_stage_drops_only_texts_without_letters(spark, labels):
+    texts = ["the cat and the dog", "der Hund und die Katze", None, "12 !!", "7 \u732b"]
+    docs = spark.createDataFrame(list(zip(range(5), texts, labels)), "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4]
+
+
 def test_toxicity_of_held_out_documents(spark, middle_dir):
     labels = queries.input_table(spark, middle_dir, "labels").where("toxic IS NOT NULL")
     rows = queries.toxicity_scores(spark, middle_dir).where("held_out").join(labels, "doc_id").collect()

@@ -118,6 +118,15 @@ def language_of(text: Column, profiles: dict[str, np.ndarray], size: int = 300)
     return identify(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether each text has a letter; false for null."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text",
                        size: int = 300) -> DataFrame:
     """``docs`` with the columns ``lang_pred`` and ``score`` (replaced where they exist) for every row."""
