@@ -7,7 +7,7 @@ import decimal
 import duckdb
 
 INPUTS = ["trade_records", "order_envelopes", "order_topic", "change_file_rows", "file_notices", "line_source",
-          "mutable_rows", "row_merges"]
+          "mutable_rows", "row_merges", "row_upserts"]
 
 
 def _norm(v):

@@ -14,7 +14,8 @@ from tidewater.session import new_workspace
 from tidewater.sources.relations import inline_rows
 from tidewater.tables.audit import WriteLog, file_column_stats, file_listing, summarize_write
 from tidewater.tables.ddl import create_table
-from tidewater.tables.rewrite import delete_from, merge_into, update_table
+from tidewater.tables.rewrite import (MAX_LITERAL_PARTITIONS, delete_from, merge_into, partition_filter,
+                                      update_table)
 from tidewater.tables.writes import insert_values, table_scan
 
 SCHEMA = "id bigint, name string, dt string, hh string"
@@ -142,6 +143,12 @@ def test_merge_matches_list_model(spark, target, source):
         assert _rows(merge_upsert(t, s, "id")) == expected
 
 
+def test_filter_of_as_many_partitions_as_are_written_out(spark):
+    parts = [(f"d{i}", None if i % 9 == 0 else str(i)) for i in range(MAX_LITERAL_PARTITIONS)]
+    rows = spark.createDataFrame([*parts[:20], ("d1", None), (None, "1")], "dt string, hh string")
+    assert _rows(rows.filter(partition_filter(["dt", "hh"], parts))) == sorted(parts[:20], key=repr)
+
+
 def test_workspace_names_are_unique(spark):
     assert new_workspace(spark, "x").database != new_workspace(spark, "x").database
     assert uuid.UUID(int=0)

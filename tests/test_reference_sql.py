@@ -1,6 +1,7 @@
 """Jobs compared with their reference SQL, on the small tables and on the odd ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import same_multiset
 from tidewater.plans import changes, fields, full_loads, mutations, order_lines, stream_reads, table_jobs, trades
@@ -15,7 +16,9 @@ CASES = [
     (order_lines.envelope_metadata, order_lines.ENVELOPE_METADATA_SQL),
     (order_lines.order_line_current_state, order_lines.CURRENT_STATE_SQL),
     (changes.cdc_apply, changes.CDC_APPLY_SQL),
-    (mutations.merge_upsert, mutations.MERGE_BATCH1_SQL),
+    (mutations.merge_upsert, mutations.MERGE_UPSERT_SQL),
+    (mutations.merge_partition_move, mutations.MERGE_PARTITIONS_SQL),
+    (mutations.partition_rewrite, mutations.MERGE_BATCH1_SQL),
     (mutations.update_expression, mutations.UPDATE_EXPRESSION_SQL),
     (mutations.delete_where, mutations.DELETE_WHERE_SQL),
     (table_jobs.insert_values, table_jobs.INSERT_VALUES_SQL),
@@ -52,6 +55,21 @@ def test_field_matches_reference_on_odd_rows(spark, odd_dir, job, sql):
     assert ok, diff
 
 
+WRITTEN_SQL = f"""
+WITH hit AS (SELECT dt, hh FROM mutable_rows WHERE id IN (SELECT id FROM row_upserts)
+             UNION SELECT dt, hh FROM row_upserts)
+SELECT 'overwrite', (SELECT COUNT(*) FROM hit), (SELECT COUNT(*) FROM ({mutations.MERGE_UPSERT_SQL})),
+       (SELECT COUNT(*) FROM ({mutations.MERGE_UPSERT_SQL})) - (SELECT COUNT(*) FROM mutable_rows)
+"""
+
+
+def test_write_summary_describes_the_merge(spark, small_dir):
+    found = mutations.write_summary(spark, small_dir).select(
+        "operation", "changed_partitions", "total_records", F.col("added_records") - F.col("deleted_records"))
+    ok, diff = same_multiset(found, small_dir, WRITTEN_SQL)
+    assert ok, diff
+
+
 def test_trade_replays_match_reference(spark, odd_dir):
     ok, diff = same_multiset(trades.trade_replays(spark, odd_dir), odd_dir, trades.TRADE_REPLAYS_SQL)
     assert ok, diff

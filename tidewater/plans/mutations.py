@@ -2,7 +2,7 @@
 
 The table is ``(id bigint, name string, dt string, hh string)`` partitioned
 by the opaque texts ``(dt, hh)``, loaded from the ``mutable_rows`` input, and
-changed by the ``row_merges`` batches.  Every change is persisted by
+changed by ``row_upserts`` or the ``row_merges`` batches.  Every change is persisted by
 rewriting only the partitions it touches.
 """
 
@@ -34,8 +34,10 @@ def load_sample_table(spark: SparkSession, data_dir: str, ws: Workspace, name: s
     return table
 
 
-def merge_source(spark: SparkSession, data_dir: str, batch_no: int) -> DataFrame:
-    """One merge batch of ``row_merges`` without its batch number."""
+def merge_source(spark: SparkSession, data_dir: str, batch_no: int | None = None) -> DataFrame:
+    """All rows of ``row_upserts``, or one merge batch of ``row_merges`` without its batch number."""
+    if batch_no is None:
+        return input_table(spark, data_dir, "row_upserts").select(*SAMPLE_TABLE.names)
     merges = input_table(spark, data_dir, "row_merges")
     return merges.filter(F.col("batch_no") == batch_no).select(*SAMPLE_TABLE.names)
 
@@ -49,15 +51,15 @@ def try_merge(spark: SparkSession, table: str, source: DataFrame) -> RewriteResu
         return None
 
 
-def _merged(spark: SparkSession, data_dir: str, job: str, batch_no: int) -> str:
+def _merged(spark: SparkSession, data_dir: str, job: str, batch_no: int | None) -> str:
     ws = new_workspace(spark, job)
     table = load_sample_table(spark, data_dir, ws)
     try_merge(spark, table, merge_source(spark, data_dir, batch_no))
     return table
 
 
-def merge_upsert(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
-    """The table's rows after merging batch ``batch_no`` (unchanged if the merge fails)."""
+def merge_upsert(spark: SparkSession, data_dir: str, batch_no: int | None = None) -> DataFrame:
+    """The table's rows after merging ``row_upserts`` or a batch (unchanged if the merge fails)."""
     return table_scan(spark, _merged(spark, data_dir, "merge_upsert", batch_no))
 
 
@@ -71,7 +73,7 @@ def partition_rows(spark: SparkSession, table: str) -> DataFrame:
     return table_scan(spark, table).groupBy(*PARTS).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def merge_partition_move(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
+def merge_partition_move(spark: SparkSession, data_dir: str, batch_no: int | None = None) -> DataFrame:
     """Partitions and their row counts after a merge that moves matched rows."""
     return partition_rows(spark, _merged(spark, data_dir, "merge_partition_move", batch_no))
 
@@ -146,7 +148,7 @@ def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.history(table)
 
 
-def write_summary(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
+def write_summary(spark: SparkSession, data_dir: str, batch_no: int | None = None) -> DataFrame:
     """Summary of one partition rewrite from whole-table listings before and after it."""
     ws = new_workspace(spark, "write_summary")
     table = load_sample_table(spark, data_dir, ws)
@@ -157,9 +159,8 @@ def write_summary(spark: SparkSession, data_dir: str, batch_no: int = 1) -> Data
     return summarize_write(before, after, PARTS)
 
 
-# Reference SQL (DuckDB) for the sample table after merging batch 1, or unchanged on a multiple match.
-MERGE_BATCH1_SQL = """
-WITH s AS (SELECT id, name, dt, hh FROM row_merges WHERE batch_no = 1),
+_MERGED = """
+WITH s AS (SELECT id, name, dt, hh FROM {source}),
 bad AS (
   SELECT r.id FROM (SELECT id FROM s WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1) r
   WHERE r.id IN (SELECT id FROM mutable_rows WHERE id IS NOT NULL)),
@@ -176,8 +177,14 @@ UNION ALL
 SELECT id, name, dt, hh FROM mutable_rows WHERE EXISTS (SELECT 1 FROM bad)
 """
 
-# Reference SQL (DuckDB) for the non-empty partitions and their rows after that merge.
-MERGE_PARTITIONS_SQL = "SELECT dt, hh, COUNT(*) AS rows FROM (" + MERGE_BATCH1_SQL + ") GROUP BY dt, hh"
+# Reference SQL (DuckDB) for the sample table after merging row_upserts, or unchanged on a multiple match.
+MERGE_UPSERT_SQL = _MERGED.format(source="row_upserts")
+
+# Reference SQL (DuckDB) for the sample table after merging batch 1, or unchanged on a multiple match.
+MERGE_BATCH1_SQL = _MERGED.format(source="row_merges WHERE batch_no = 1")
+
+# Reference SQL (DuckDB) for the non-empty partitions and their rows after merging row_upserts.
+MERGE_PARTITIONS_SQL = "SELECT dt, hh, COUNT(*) AS rows FROM (" + MERGE_UPSERT_SQL + ") GROUP BY dt, hh"
 
 # Reference SQL (DuckDB) for UPDATE ... SET name = 'Updated' WHERE dt = '2026-03-01'.
 UPDATE_LITERAL_SQL = """

@@ -52,10 +52,18 @@ def partition_filter(part_cols: list[str], values: list[tuple]) -> Column:
     """True for rows in one of the given partitions (NULL matches NULL)."""
     if not values:
         return F.lit(False)
-    terms = [reduce(lambda a, b: a & b,
-                    [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(part_cols, vals)])
-             for vals in values]
-    return reduce(lambda a, b: a | b, terms)
+    lasts: dict[tuple, list] = {}
+    for vals in values:
+        lasts.setdefault(tuple(vals[:-1]), []).append(vals[-1])
+    terms = []
+    for firsts, ends in lasts.items():
+        last = F.col(part_cols[-1])
+        some = last.isin([v for v in ends if v is not None])
+        terms.append(reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(part_cols, firsts)],
+                            some | last.isNull() if None in ends else some))
+    while len(terms) > 1:  # joined in pairs: a chain of thousands would overflow the planner's stack
+        terms = [reduce(lambda a, b: a | b, terms[i:i + 2]) for i in range(0, len(terms), 2)]
+    return terms[0]
 
 
 def restrict_to_partitions(spark: SparkSession, df: DataFrame, parts: list[str], touched: list[tuple]) -> DataFrame:
