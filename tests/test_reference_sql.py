@@ -55,6 +55,12 @@ def test_field_matches_reference_on_odd_rows(spark, odd_dir, job, sql):
     assert ok, diff
 
 
+def test_delete_where_runs_both_deletes(spark, small_dir):
+    left = mutations.delete_where(spark, small_dir)
+    assert left.filter("id = 1 OR dt = '2026-03-01'").count() == 0
+    assert mutations.delete_where(spark, small_dir, F.col("id") == 2).filter("id = 1").count() == 1
+
+
 WRITTEN_SQL = f"""
 WITH hit AS (SELECT dt, hh FROM mutable_rows WHERE id IN (SELECT id FROM row_upserts)
              UNION SELECT dt, hh FROM row_upserts)

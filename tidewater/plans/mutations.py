@@ -102,10 +102,11 @@ def update_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_where(spark: SparkSession, data_dir: str, predicate: Column | None = None) -> DataFrame:
-    """``DELETE FROM t WHERE dt = '2026-03-01'`` (or another predicate); emptied partitions go."""
+    """``DELETE FROM t`` where ``id = 1``, then ``dt = '2026-03-01'`` (or one predicate); emptied partitions go."""
     ws = new_workspace(spark, "delete_where")
     table = load_sample_table(spark, data_dir, ws)
-    delete_from(spark, table, predicate if predicate is not None else F.col("dt") == "2026-03-01")
+    for pred in [predicate] if predicate is not None else [F.col("id") == 1, F.col("dt") == "2026-03-01"]:
+        delete_from(spark, table, pred)
     return table_scan(spark, table)
 
 
@@ -208,7 +209,8 @@ SELECT id,
 FROM v
 """
 
-# Reference SQL (DuckDB) for DELETE ... WHERE dt = '2026-03-01'.
+# Reference SQL (DuckDB) for DELETE ... WHERE id = 1, then DELETE ... WHERE dt = '2026-03-01'.
 DELETE_WHERE_SQL = """
-SELECT id, name, dt, hh FROM mutable_rows WHERE dt IS NULL OR dt <> '2026-03-01'
+SELECT id, name, dt, hh FROM mutable_rows
+WHERE (id IS NULL OR id <> 1) AND (dt IS NULL OR dt <> '2026-03-01')
 """
