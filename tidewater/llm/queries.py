@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (bpe, chat, exact_dedup, language, packing, quality, repeats, simhash, token_counts,
-                           toxicity)
+from tidewater.llm import (bpe, chat, clusters, exact_dedup, language, language_model, packing, quality, repeats,
+                           simhash, token_counts, toxicity)
 from tidewater.session import input_table
 
 
@@ -91,3 +91,16 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation as each of its participants would have to answer it."""
     return chat.rotate_perspectives(input_table(spark, sf_dir, "conversations"))
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of each document under a model of six sevenths of them."""
+    test = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(7)) == 2
+    scores = language_model.score_texts(input_table(spark, sf_dir, "documents"), learn_from=~test)
+    return scores.select("doc_id", test.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each embedding of 64 components after five rounds with 40 centroids."""
+    first = lambda vec_id: F.sha2(F.concat(F.lit("2:"), F.coalesce(vec_id.cast("string"), F.lit(""))), 256)
+    return clusters.cluster_vectors(input_table(spark, sf_dir, "embeddings"), clusters=40, rounds=5, first=first)
