@@ -93,11 +93,11 @@ def without_repeats(rows, length):
     return out
 
 
-@pytest.mark.parametrize("blocks", [1, 5])
-def test_repeated_passages_match_brute_force(spark, texts, blocks):
+@pytest.mark.parametrize("block_bytes", [1 << 23, 2000])
+def test_repeated_passages_match_brute_force(spark, texts, block_bytes):
     rows = rows_with(texts + ["ab" * 400, "ab" * 300, "q" * 500])
     docs = spark.createDataFrame(rows, DOCS)
-    binary = repeats.remove_repeats(docs.withColumn("text", docs["text"].cast("binary")), 50, blocks=blocks)
+    binary = repeats.remove_repeats(docs.withColumn("text", docs["text"].cast("binary")), 50, block_bytes=block_bytes)
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.text)) for r in binary.collect()}
     assert got == without_repeats([(r[0], (r[1] or "").encode()) for r in rows], 50)
 
@@ -107,7 +107,7 @@ def test_repeats_across_slices_of_a_long_text(spark):
     long = "".join(rnd.choices("abcdefgh ", k=repeats.SLICE + 5000))
     cut = long[:100] + "!" + long[repeats.SLICE - 3000:]
     docs = spark.createDataFrame([(1, long), (2, cut), (3, None)], "doc_id long, text string")
-    got = {r.doc_id: (r.n_removed, r.text) for r in repeats.remove_repeats(docs, blocks=2).collect()}
+    got = {r.doc_id: (r.n_removed, r.text) for r in repeats.remove_repeats(docs, block_bytes=200_000).collect()}
     assert got == {1: (0, long), 2: (len(cut) - 1, "!"), 3: (0, "")}
     assert hashlib.sha256(got[1][1].encode()).digest() == hashlib.sha256(long.encode()).digest()
     assert repeats.remove_repeats(docs.limit(0)).count() == 0

@@ -105,13 +105,14 @@ def _add_up(table: pa.Table) -> pa.Table:
     sums = np.empty(len(keys), np.int64)
     sums[order] = spread(np.add.reduceat(counts, first)) * 2 + chosen
     ends = np.cumsum([0, *map(len, parts)])
+    pa.default_memory_pool().release_unused()
     return pa.table([table.column("block"), table.column("bucket"),
                      pa.array([planes(sums[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())],
                     ["block", "bucket", "sums"])
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-                discount: float = 0.75, block_bytes: int = 8 << 20) -> DataFrame:
+                discount: float = 0.75, block_bytes: int = 4 << 20) -> DataFrame:
     """Log10-probability of each whole text under a model of the rows for which ``learn_from`` is true.
 
     Tokens are runs of characters other than ASCII white space, with A-Z in
@@ -137,7 +138,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                      .agg(F.count_distinct("word"), F.sum("tokens")).first())
     tokens = tokens or 0
     unseen = 1.0 / (tokens + words + 1)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
     entries, sums = "bucket int, block int, keys binary, counts binary", "block int, bucket int, sums binary"
 
     def send_counts(table: pa.Table) -> pa.Table:
@@ -179,9 +180,10 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
         return pa.table(rows, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # All passes read the same columns, so that Spark shuffles the texts once and reuses them.
-    counted = dealt.groupBy("block").applyInArrow(send_counts, entries).groupBy("bucket").applyInArrow(_add_up, sums)
-    followed = (dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(send_followers, entries)
-                .groupBy("bucket").applyInArrow(_add_up, sums))
+    add_up = lambda sent: sent.repartition(blocks, "bucket").groupBy("bucket").applyInArrow(_add_up, sums)
+    back = lambda answers: answers.repartition(blocks, "block").groupBy("block")
+    counted = add_up(dealt.groupBy("block").applyInArrow(send_counts, entries))
+    followed = add_up(dealt.groupBy("block").cogroup(back(counted)).applyInArrow(send_followers, entries))
     answers = counted.withColumn("step", F.lit(1)).unionAll(followed.withColumn("step", F.lit(2)))
     schema = SCORES.format(kind=texts.schema["doc_id"].dataType.simpleString())
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(traverse, schema)
+    return dealt.groupBy("block").cogroup(back(answers)).applyInArrow(traverse, schema)

@@ -26,6 +26,8 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.blocks import block_count, deal, dealt_keys, from_planes
+
 ANCHOR_BYTES = 20
 SLICE = 1 << 18  # bytes hashed at a time, so that the arrays stay in the processor's cache
 EARLIER, CONTESTED = 1, 2
@@ -66,12 +68,20 @@ class Block:
         self.ids = ids[np.searchsorted(self.ends, self.first, side="right") - 1] if len(ids) else ids
         order = np.lexsort((self.ids, wholes, anchors))
         anchors, wholes = anchors[order], wholes[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (anchors[1:] != anchors[:-1]) | (wholes[1:] != wholes[:-1])
-        #: The different contexts in anchor order, with their smallest id, and which of them each context is.
-        self.anchors, self.wholes, self.least = anchors[new], wholes[new], self.ids[order][new]
+        new_anchor, new = np.ones(len(order), bool), np.ones(len(order), bool)
+        new_anchor[1:] = anchors[1:] != anchors[:-1]
+        new[1:] = new_anchor[1:] | (wholes[1:] != wholes[:-1])
+        #: Smallest id of the different contexts, in anchor order, and which of them each context is.
+        self.least = self.ids[order][new]
         self.which = np.empty(len(order), np.int64)
         self.which[order] = np.cumsum(new) - 1
+        #: The different anchors. One with several contexts is contested whatever the other blocks have, so its
+        #: contexts are not sent: however common a phrase is, a block sends one entry for its anchor.
+        first = np.flatnonzero(new_anchor[new])
+        self.contexts = np.diff(first, append=len(self.least))
+        self.anchors = anchors[new_anchor]
+        self.wholes = np.where(self.contexts == 1, wholes[new_anchor], np.uint64(0))
+        self.earliest = np.where(self.contexts == 1, self.least[first], LAST_ID)
 
     def _contexts(self, at: int) -> tuple[np.ndarray, ...]:
         table, length = _tables(), self.length
@@ -103,6 +113,10 @@ class Block:
         # Different anchors with an equal hash only cost a closer look, so 48 bits of it will do.
         return first + at, last + at, hashes[anchor[first]] & ~np.uint64(0xFFFF), _mixed(whole ^ _mixed(shape))
 
+    def flags(self, answers: np.ndarray) -> np.ndarray:
+        """Flags of the different contexts, given those of the different anchors."""
+        return np.repeat(np.where(self.contexts == 1, answers, CONTESTED), self.contexts)
+
     def strings(self, flags: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, hash, check hash and id of the strings of contested contexts, as their first document has them."""
         chosen = np.flatnonzero((flags[self.which] == CONTESTED) & (self.ids == self.least[self.which]))
@@ -126,34 +140,14 @@ def _distinct(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> tuple[
     return hashes[order][new], checks[order][new], ids[order][new], which
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with all first bytes first, then all second ones: a shuffle compresses high bytes away."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _from_planes(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
-
-
-def _dealt(block: int, buckets: int, keys: np.ndarray, wholes: np.ndarray, ids: np.ndarray) -> pa.Table:
-    """Sorted entries of a block, one row for each range of keys that some task merges."""
-    cuts = np.searchsorted(keys >> np.uint64(32), (np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets))
-    steps = lambda sorted_keys: np.diff(sorted_keys, prepend=np.uint64(0))
-    rows = [(bucket, block, _planes(steps(keys[a:b])), _planes(wholes[a:b]), _planes(ids[a:b]))
-            for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    return pa.table([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [[]] * 5, kinds)],
-                    ["bucket", "block", "keys", "wholes", "ids"])
-
-
 def _merge(table: pa.Table) -> pa.Table:
     """Merge the entries of all blocks for one range of keys; a flag for each entry goes back to its block.
 
     ``EARLIER``: another block has the same entry from a smaller id.
     ``CONTESTED``: no, but the anchor also stands in a different context.
     """
-    read = lambda name, kind: [_from_planes(x, kind) for x in table.column(name).to_pylist()]
-    parts = [np.cumsum(steps, dtype=np.uint64) for steps in read("keys", np.uint64)]
+    read = lambda name, kind: [from_planes(x, kind) for x in table.column(name).to_pylist()]
+    parts = dealt_keys(table)
     keys, ids = np.concatenate(parts), np.concatenate(read("ids", np.int64))
     wholes = np.concatenate(read("wholes", np.uint64))
     order = np.lexsort((ids, wholes, keys))
@@ -188,7 +182,7 @@ def _load(table: pa.Table, id_col: str, text_col: str, length: int) -> tuple[pa.
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
-                   blocks: int | None = None) -> DataFrame:
+                   block_bytes: int = 8 << 20) -> DataFrame:
     """``docs`` without the bytes of each text that repeat an earlier document.
 
     A byte is removed when a string of ``length`` bytes over it also starts in
@@ -199,44 +193,43 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     characters that were cut in two go as a whole.
 
     Null texts are empty.  Rows that share an id don't count as earlier than
-    each other; null ids come after all others.  ``blocks`` is the number of
-    parts that the documents are dealt into, each of which has to fit in a
-    task's memory; by default it is somewhat over the session's number of
-    shuffle partitions.
+    each other; null ids come after all others.  ``block_bytes`` is the text that a
+    task holds at a time; the number of blocks and tasks follows from it and the size of the corpus.
 
     Strings are equal if their 64-bit hashes are and a second, independent one of
     32 bits confirms it; contexts if the hashes of their anchors and of all their bytes are.
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be over {ANCHOR_BYTES}")
-    count = blocks or 48 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = block_count(docs, text_col, block_bytes)
     docs = docs.drop("n_bytes", "n_removed", "n_spans")
-    dealt = docs.withColumn("__block", F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int"))
+    dealt = docs.withColumn("__block", F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int")).repartition(count, "__block")
     entries = "bucket int, block int, keys binary, wholes binary, ids binary"
     flags = "block int, bucket int, flags binary"
 
     def send_contexts(table: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
-        return _dealt(table.column("__block")[0].as_py(), count, block.anchors, block.wholes, block.least)
+        return deal(table.column("__block")[0].as_py(), count, block.anchors, wholes=block.wholes, ids=block.earliest)
 
     def send_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
-        _, hashes, checks, ids = block.strings(_answer(answers))
+        _, hashes, checks, ids = block.strings(block.flags(_answer(answers)))
         hashes, checks, ids, _ = _distinct(hashes, checks, ids)
-        return _dealt(table.column("__block")[0].as_py(), count, hashes, checks, ids)
+        return deal(table.column("__block")[0].as_py(), count, hashes, wholes=checks, ids=ids)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, block = _load(table, id_col, text_col, length)
         by_step = lambda step: _answer(answers.filter(pa.compute.equal(answers.column("step"), step)))
-        return _without_repeats(table.drop(["__block"]), block, by_step(1), by_step(2), text_col)
+        return _without_repeats(table.drop(["__block"]), block, block.flags(by_step(1)), by_step(2), text_col)
 
     # All three passes read the same columns, so that Spark shuffles the texts once and reuses them.
-    merged = dealt.groupBy("__block").applyInArrow(send_contexts, entries).groupBy("bucket").applyInArrow(_merge, flags)
-    strings = (dealt.groupBy("__block").cogroup(merged.groupBy("block")).applyInArrow(send_strings, entries)
-               .groupBy("bucket").applyInArrow(_merge, flags))
+    merge = lambda sent: sent.repartition(count, "bucket").groupBy("bucket").applyInArrow(_merge, flags)
+    back = lambda answers: answers.repartition(count, "block").groupBy("block")
+    merged = merge(dealt.groupBy("__block").applyInArrow(send_contexts, entries))
+    strings = merge(dealt.groupBy("__block").cogroup(back(merged)).applyInArrow(send_strings, entries))
     answers = merged.withColumn("step", F.lit(1)).unionAll(strings.withColumn("step", F.lit(2)))
     schema = docs.schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
-    return dealt.groupBy("__block").cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
+    return dealt.groupBy("__block").cogroup(back(answers)).applyInArrow(cut, schema)
 
 
 def _without_repeats(table: pa.Table, block: Block, flags: np.ndarray, string_flags: np.ndarray, text_col: str) -> pa.Table:
@@ -244,11 +237,11 @@ def _without_repeats(table: pa.Table, block: Block, flags: np.ndarray, string_fl
     starts, hashes, checks, ids = block.strings(flags)
     _, _, least, which = _distinct(hashes, checks, ids)
     starts = starts[(string_flags[which] == EARLIER) | (least[which] < ids)]
-    change = (np.bincount(block.first[gone], minlength=len(block.data) + 1)
-              - np.bincount(block.last[gone] + block.length, minlength=len(block.data) + 1)
-              + np.bincount(starts, minlength=len(block.data) + 1)
-              - np.bincount(starts + block.length, minlength=len(block.data) + 1))
-    removed = np.cumsum(change)[:-1] > 0
+    change = np.zeros(len(block.data) + 1, np.int32)
+    for begins, ends in ((block.first[gone], block.last[gone]), (starts, starts)):
+        np.add.at(change, begins, 1)
+        np.subtract.at(change, ends + block.length, 1)
+    removed = np.cumsum(change[:-1], dtype=np.int32) > 0
     kept, counts = [], []
     for a, b in zip(block.ends, block.ends[1:]):
         off = removed[a:b]
