@@ -110,8 +110,10 @@ class Block:
         first, last = np.flatnonzero(border[:-1] & inside), np.flatnonzero(border[1:] & inside)
         whole = (sums[last + length] - sums[first]) * table["down"][first]
         shape = ((anchor[first] - first) << 32 | (last - first)).astype(np.uint64)
-        # Different anchors with an equal hash only cost a closer look, so 48 bits of it will do.
-        return first + at, last + at, hashes[anchor[first]] & ~np.uint64(0xFFFF), _mixed(whole ^ _mixed(shape))
+        # 48 bits of each hash will do: different anchors with an equal one only cost a closer look, and equal contexts
+        # have both hashes in common.
+        kept = ~np.uint64(0xFFFF)
+        return first + at, last + at, hashes[anchor[first]] & kept, _mixed(whole ^ _mixed(shape)) & kept
 
     def flags(self, answers: np.ndarray) -> np.ndarray:
         """Flags of the different contexts, given those of the different anchors."""
@@ -182,7 +184,7 @@ def _load(table: pa.Table, id_col: str, text_col: str, length: int) -> tuple[pa.
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
-                   block_bytes: int = 8 << 20) -> DataFrame:
+                   block_bytes: int = 2 << 20) -> DataFrame:
     """``docs`` without the bytes of each text that repeat an earlier document.
 
     A byte is removed when a string of ``length`` bytes over it also starts in
