@@ -35,9 +35,26 @@ PAYLOADS = [
     '{"tradeId":-0.50,"description":"' + 'long \\n 1.0 ' * 20000 + '","price":12.50}',
     '{"tradeId": "11", "price": 01.0}',
     '{"tradeId": "12", 7.0: "x"}',
+    '{"tradeId": "13", "symbol": "A", "symbol": "B", "price": 1.0, "price": 2.0}',
+    '{"tradeId": "14"} {"tradeId": "15"}',
+    '{"tradeId": "16"}, {"tradeId": "17"}',
+    '{"tradeId": "18"}] [',
+    '{"tradeId": "19", "description": [1.50, {"a": 2.0, "b": "3.0 \\" x"}, null], "price": 12.50}',
+    '{"tradeId": "20\x01", "price": 1}',
 ]
 
 
+def _written(value):
+    """JSON text of a value whose numbers are kept as ("raw", text)."""
+    if isinstance(value, tuple):
+        return value[1]
+    if isinstance(value, list):
+        return "[" + ",".join(map(_written, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_written(inner)}" for key, inner in value.items()) + "}"
+    return json.dumps(value)
+
+
 def _python_trade(payload):
     try:
         obj = json.loads(payload, parse_float=lambda x: ("raw", x), parse_int=lambda x: ("raw", x))
@@ -57,7 +74,7 @@ def _python_trade(payload):
         elif isinstance(v, bool):
             out.append("true" if v else "false")
         else:
-            out.append(json.dumps(v, separators=(",", ":")))
+            out.append(_written(v))
     return tuple(out)
 
 
@@ -67,8 +84,6 @@ def test_trade_message_matches_python_json(spark):
            for r in df.select("i", trade_message(json_texts(decode_payload("data"))).alias("m")).collect()}
     for i, p in enumerate(PAYLOADS):
         expected = _python_trade(p)
-        if expected is not None and i == 12:
-            expected = expected[:2] + ("true", "[1,2]") + expected[4:]
         assert got[i] == expected, (p, got[i], expected)
 
 

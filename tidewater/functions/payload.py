@@ -10,16 +10,18 @@ not ``tradeId``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidewater.schemas import (MONEY, ORDER_LINE_FIELDS, ORDER_LINE_INT_FIELDS,
                                ORDER_LINE_MONEY_FIELDS, TRADE_FIELDS)
 
-# Up to the next number of the outermost object: its opening brace, whole strings, and anything but a nested value;
-# then a well-formed number that is no key.
-_NEXT_NUMBER = (r'\G((?:^\s*+\{)?+(?:[^"0-9\[{-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
-                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|\s*+:)")
+# A whole string, or a well-formed number that is no key. Escapes are hidden before, so a string ends at the next quote.
+_STRING_OR_NUMBER = (r'("[^"]*+")|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|\s*+:)')
+# First character of a number that was made a text; no message can hold it, since Unicode gives it no meaning.
+_NUMBER = "﷐"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -27,6 +29,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` needs it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _path(prefix: str, key: str) -> str:
     return f"{prefix}['{key}']"
 
@@ -40,17 +47,37 @@ def decode_payload(payload: Column | str) -> Column:
 
 
 def json_object(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a VARIANT; NULL when the text is not exactly one valid JSON value.
+
+    Spark's parser stops at the end of the value and ignores what follows.  The
+    text is therefore parsed as the first of two elements, and the second, a
+    checksum of the text, has to arrive too.  Of repeated keys the last one
+    counts, if the session allows them (see :func:`tidewater.session.allow_repeated_keys`).
+    """
+    def sealed(x: Column) -> Column:
+        seal = F.xxhash64(x["text"]).cast("string")
+        return F.struct(F.try_parse_json(F.concat(F.lit("["), x["text"], F.lit(',"'), seal, F.lit('"]'))).alias("both"),
+                        seal.alias("seal"))
+
+    return _once(_once(F.struct(_col(text).alias("text")), sealed), lambda x: F.when(
+        F.try_variant_get(x["both"], "$[1]", "string") == x["seal"], F.try_variant_get(x["both"], "$[0]", "variant")))
 
 
 def json_texts(text: Column | str) -> Column:
-    """Like :func:`json_object`, but numbers of the outermost object are texts, digit for digit as written.
+    """Like :func:`json_object`, but every number is a text, digit for digit as written.
 
-    A VARIANT drops trailing zeros (``130.0`` would become ``130``).  Numbers
-    after a nested object or array are left as they are.
+    A VARIANT drops trailing zeros (``130.0`` would become ``130``).  These
+    texts start with a mark that :func:`trade_message` removes.
     """
-    return F.try_parse_json(F.regexp_replace(_col(text), _NEXT_NUMBER, r'$1"$2"'))
+    def mark(text: Column) -> Column:
+        plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01\x01")), F.lit('\\"'), F.lit("\x01\x02"))
+        marked = F.regexp_replace(plain, _STRING_OR_NUMBER, "$1\x03$2\x04")
+        for sign, meaning in (("\x03\x04", ""), ("\x03", f'"{_NUMBER}'), ("\x04", '"'), ("\x01\x02", '\\"'), ("\x01\x01", "\\\\")):
+            marked = F.replace(marked, F.lit(sign), F.lit(meaning))
+        # Control characters are not allowed in JSON; such a text must not become valid by the replacements.
+        return F.when(~text.rlike("[\x01-\x04]"), marked)
+
+    return json_object(_once(_col(text), mark))
 
 
 def _struct_of_strings(names: list[str]) -> str:
@@ -58,12 +85,16 @@ def _struct_of_strings(names: list[str]) -> str:
 
 
 def trade_message(variant: Column | str) -> Column:
-    """The eight trade fields as text, or NULL when the payload is not an object.
+    """The eight trade fields of :func:`json_texts` as text, or NULL when the payload is not an object.
 
-    A string value gives its unescaped text; any other JSON value gives its
-    JSON text; JSON null and missing keys give NULL; other keys are ignored.
+    A string gives its unescaped text; a number, boolean, object or array gives
+    its JSON text, with numbers as written and without white space between
+    elements; JSON null and missing keys give NULL; other keys are ignored.
     """
-    return F.try_variant_get(_col(variant), "$", _struct_of_strings(TRADE_FIELDS))
+    message = F.try_variant_get(_col(variant), "$", _struct_of_strings(TRADE_FIELDS))
+    bare = lambda value: F.when(value.contains(_NUMBER), F.regexp_replace(value, f'"?{_NUMBER}([^"]*)"?', "$1")).otherwise(value)
+    return _once(message, lambda m: F.when(
+        m.isNotNull(), F.struct(*[bare(m.getField(name)).alias(name) for name in TRADE_FIELDS])))
 
 
 def object_has_key(variant: Column | str, prefix: str = "$") -> Column:
@@ -133,7 +164,7 @@ def flat_row_image(variant: Column | str) -> Column:
 
 
 def envelope_metadata_map(variant: Column | str) -> Column:
-    """The envelope's ``metadata`` object as a text map; numbers keep their digits."""
+    """The envelope's ``metadata`` object as a text map; whole numbers keep all their digits."""
     return F.try_variant_get(_col(variant), "$['metadata']", "map<string,string>")
 
 

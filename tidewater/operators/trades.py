@@ -9,7 +9,7 @@ time names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.payload import decode_payload, json_texts, trade_message
@@ -79,6 +79,25 @@ def rejected_trades(records: DataFrame, payload: str = "data", id_col: str = "se
     return rejects_from_parsed(parse_trade_records(records, payload, (id_col,)), id_col)
 
 
+def total_value(quantity: Column, price: Column) -> Column:
+    """Sum of quantity x price over a group, exact until it is rounded to ten places at the end.
+
+    A product of two decimals with ten places needs twenty, more than one
+    decimal has room for.  Whole parts and fractions are therefore multiplied
+    and summed apart.  A row where either is NULL, or whose product has over 28
+    digits before the point and so fits no result, adds nothing; a sum to which
+    nothing adds is NULL.
+    """
+    whole = lambda x: F.floor(x).cast("decimal(20,0)")
+    part = lambda x: (x - F.floor(x)).cast("decimal(10,10)")
+    large = F.try_multiply(whole(quantity), whole(price)).try_cast("decimal(28,0)")
+    mixed = (whole(quantity) * part(price)).cast("decimal(38,10)") + (part(quantity) * whole(price)).cast("decimal(38,10)")
+    fits = large.isNotNull()
+    small = F.try_sum(F.when(fits, part(quantity) * part(price))).cast("decimal(32,20)")
+    return F.try_add(F.try_sum(large).try_cast("decimal(38,10)"),
+                     F.try_add(F.try_sum(F.when(fits, mixed)).try_cast("decimal(28,10)"), small).cast("decimal(38,10)"))
+
+
 def hourly_notional(trades: DataFrame) -> DataFrame:
     """Trades and notional value per symbol and UTC event hour.
 
@@ -87,11 +106,40 @@ def hourly_notional(trades: DataFrame) -> DataFrame:
     partially before the shuffle, so a hot symbol costs one row per task.
     """
     hour_text = F.concat(F.substring("trade_datetime", 1, 13), F.lit(":00:00Z"))
-    product = lenient_decimal("quantity") * lenient_decimal("price")
     return (trades.filter(F.col("trade_datetime").isNotNull())
+            .select("symbol", "trade_datetime", lenient_decimal("quantity").alias("q"), lenient_decimal("price").alias("p"))
             .groupBy("symbol", F.to_timestamp(hour_text, "yyyy-MM-dd HH:mm:ssX").alias("trade_hour"))
-            .agg(F.count(F.lit(1)).alias("trades"),
-                 F.try_sum(product).cast("decimal(38,6)").alias("notional")))
+            .agg(F.count(F.lit(1)).alias("trades"), total_value(F.col("q"), F.col("p")).try_cast("decimal(38,6)").alias("notional")))
+
+
+def first_deliveries(trades: DataFrame, sequence: str = "seq_no") -> DataFrame:
+    """One row per tradeid, the one with the lowest sequence number, so that replays count once."""
+    rest = [c for c in trades.columns if c != "tradeid"]
+    first = trades.groupBy("tradeid").agg(F.min_by(F.struct(*rest), sequence).alias("row"))
+    return first.select("tradeid", "row.*")
+
+
+def daily_bars(trades: DataFrame, sequence: str = "seq_no") -> DataFrame:
+    """Open, high, low, close, volume and average price per symbol and UTC event day.
+
+    ``trades`` are trade rows with a sequence number.  Late trades count on
+    their own day.  Trades without an event time, or whose quantity or price is
+    not a number, don't count.  Open and close are the prices of the first and
+    last trade by event time, then sequence number; they are found by partial
+    aggregates, so a day's trades are never sorted or gathered.
+    """
+    valid = (first_deliveries(trades, sequence)
+             .select("symbol", F.to_date(F.substring("trade_datetime", 1, 10)).alias("trade_date"),
+                     F.struct("trade_datetime", sequence).alias("at"),
+                     lenient_decimal("quantity").alias("q"), lenient_decimal("price").alias("p"))
+             .where("trade_date IS NOT NULL AND q IS NOT NULL AND p IS NOT NULL"))
+    money = lambda value: value.cast("decimal(38,10)")
+    bars = valid.groupBy("symbol", "trade_date").agg(
+        money(F.min_by("p", "at")).alias("open"), money(F.max("p")).alias("high"), money(F.min("p")).alias("low"),
+        money(F.max_by("p", "at")).alias("close"), money(F.sum("q")).alias("volume"),
+        total_value(F.col("q"), F.col("p")).alias("value"), F.count(F.lit(1)).alias("trades"))
+    average = F.when(F.col("volume") != 0, F.col("value").cast("double") / F.col("volume").cast("double"))
+    return bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume", average.alias("vwap"), "trades")
 
 
 TRADE_COLUMNS = TRADE_TABLE.names

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.payload import decode_payload, json_texts, trade_message
 from tidewater.functions.values import epoch_seconds
-from tidewater.operators.trades import (hourly_notional, parse_trade_records, rejects_from_parsed,
+from tidewater.operators.trades import (daily_bars, hourly_notional, parse_trade_records, rejects_from_parsed,
                                         trade_rows, trade_rows_from_parsed)
 from tidewater.schemas import TRADE_TABLE, TableDef
 from tidewater.session import Workspace, input_table, new_workspace
@@ -217,6 +217,22 @@ SELECT symbol, trade_hour, COUNT(*) AS trades, CAST(SUM(product) AS DECIMAL(38,6
 FROM n GROUP BY symbol, trade_hour
 """
 
+# Reference SQL (DuckDB) for the daily price bars.
+DAILY_TRADE_BARS_SQL = """
+WITH src AS (SELECT seq_no, decode(data) AS t FROM trade_records),
+obj AS (SELECT seq_no, t->>'tradeId' AS id, t->>'symbol' AS symbol, t->>'timestamp' AS ts,
+               TRY_CAST(regexp_replace(t->>'quantity', '^\\s+|\\s+$', '', 'g') AS DECIMAL(19,8)) AS q,
+               TRY_CAST(regexp_replace(t->>'price', '^\\s+|\\s+$', '', 'g') AS DECIMAL(19,8)) AS p
+        FROM src WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' AND (t->>'tradeId') IS NOT NULL),
+once AS (SELECT * FROM obj QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq_no) = 1),
+good AS (SELECT symbol, CAST(ts AS BIGINT) AS moment, seq_no, q, p FROM once
+         WHERE regexp_full_match(ts, '-?[0-9]+') AND q IS NOT NULL AND p IS NOT NULL)
+SELECT symbol, CAST(make_timestamp(moment * 1000000) AS DATE) AS trade_date, arg_min(p, (moment, seq_no)) AS open, max(p) AS high,
+       min(p) AS low, arg_max(p, (moment, seq_no)) AS close, SUM(q) AS volume,
+       CASE WHEN SUM(q) <> 0 THEN CAST(SUM(p * q) AS DOUBLE) / CAST(SUM(q) AS DOUBLE) END AS vwap, COUNT(*) AS trades
+FROM good GROUP BY 1, 2
+"""
+
 # Reference SQL (DuckDB) for row counts per (day, hour) partition after the ingest.
 LATE_ROUTING_SQL = """
 WITH rows AS (""" + TRADE_ROWS_SQL + """)
@@ -249,6 +265,12 @@ def trade_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed_payloads(input_table(spark, data_dir, "trade_records"))
 
 
+def daily_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price bars per symbol from the captured trade stream, every trade counted once."""
+    records = input_table(spark, data_dir, "trade_records")
+    return daily_bars(trade_rows(records, keep=("seq_no",)))
+
+
 def arrival_lags(records: DataFrame, payload: str = "data") -> DataFrame:
     """Per UTC event day: records, records over a day late, and the arrival lag in seconds.
 

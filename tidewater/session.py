@@ -22,6 +22,7 @@ UTC_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -49,6 +50,11 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, as JSON does; otherwise such a message counts as no JSON at all."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
@@ -107,6 +113,7 @@ def apply_job_settings(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(width))
     except Exception:
         pass
+    allow_repeated_keys(spark)
     # Streaming queries report their progress through Spark's metrics system too.
     spark.conf.set("spark.sql.streaming.metricsEnabled", "true")
 
@@ -125,6 +132,7 @@ def new_workspace(spark: SparkSession, job: str) -> Workspace:
 
 def input_table(spark: SparkSession, data_dir: str, name: str):
     """Read one captured input table ``<data_dir>/<name>.parquet``."""
+    allow_repeated_keys(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
