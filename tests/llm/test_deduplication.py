@@ -111,3 +111,9 @@ def test_repeats_across_slices_of_a_long_text(spark):
     assert got == {1: (0, long), 2: (len(cut) - 1, "!"), 3: (0, "")}
     assert hashlib.sha256(got[1][1].encode()).digest() == hashlib.sha256(long.encode()).digest()
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_task_sends_equal_texts_once(spark):
+    texts = spark.range(0, 3000, 1, 3).selectExpr("id doc_id", "concat('copy ', id % 2) content", "sha2(content, 256) text_sha256")
+    sent = exact_dedup.combine_by_task(texts, salts=100).collect()
+    assert len(sent) == 3 * 2 and sum(row.copies for row in sent) == 3000

@@ -27,6 +27,18 @@ def fold_case(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
 
 
+def combine_by_task(texts: DataFrame, salts: int) -> DataFrame:
+    """One row per different text and salt, with its largest id and number of rows.
+
+    All rows of a task share a salt, so each task sends a text once however
+    often it has it, and the copies of a very common text still meet in as many
+    tasks as there are salts.
+    """
+    salted = texts.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+    return (salted.groupBy("text_sha256", "content", "salt")
+            .agg(F.max("doc_id").alias("winner"), F.count(F.lit(1)).alias("copies")))
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  salts: int | None = None) -> DataFrame:
     """One row per document with the group of equal texts it belongs to.
@@ -37,14 +49,14 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows are all kept.  Rows repeated with the same id and text are kept or
     dropped together.  Other columns of ``docs`` are ignored.
 
-    ``salts`` is the number of parts that each text's rows are split into; it
+    The last step joins documents with their group by the SHA-256 of the text.
+    ``salts`` is the most parts that each text's rows are split into; it
     defaults to the session's shuffle partitions, so it grows with the cluster.
     """
     salts = salts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("doc_id"), fold_case(F.col(text_col)).alias("content"))
     texts = texts.withColumn("text_sha256", F.sha2("content", 256))
-    salted = (texts.groupBy("text_sha256", "content", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
-              .agg(F.max("doc_id").alias("winner"), F.count(F.lit(1)).alias("copies")))
+    salted = combine_by_task(texts, salts)
     groups = (salted.groupBy("text_sha256", "content")
               .agg(F.max("winner").alias("keep_id"), F.sum("copies").alias("group_size"))
               .select("text_sha256", "keep_id", "group_size"))
