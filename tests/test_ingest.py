@@ -166,7 +166,11 @@ def test_compaction_folds_only_committed_loads(spark):
     for r in listing:
         per_partition.setdefault((r.day, r.hour), []).append(r)
     assert sum(r.records for files in per_partition.values() for r in files) == 3000
-    assert all(len(files) > 1 for files in per_partition.values())
+    for files in per_partition.values():
+        sizes = [r.bytes for r in files]
+        assert len(files) > 1 and max(sizes) <= 40_000 and sum(size < 10_000 for size in sizes) <= 1
+    again = compact_loads(spark, table, target_bytes=20_000, committed={query_id: 10**9}).collect()
+    assert {r.file_path for r in again} == {r.file_path for r in listing}  # nothing left to rewrite
 
 
 def test_full_load_notices_feed_the_file_ingest(spark, small_dir):

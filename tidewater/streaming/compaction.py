@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tidewater.streaming.writer import COMPACTED_PREFIX, LOAD_COLUMN, batch_of
 from tidewater.tables.audit import file_listing
 from tidewater.tables.ddl import partition_columns, target_file_size
-from tidewater.tables.rewrite import rewrite_partitions, rows_in_partitions, rows_per_target_file, sized_layout
+from tidewater.tables.rewrite import deal_to_files, rewrite_partitions, rows_in_partitions
 
 DEFAULT_TARGET_BYTES = 536_870_912
+MOST_PASSES = 3
 
 
 def committed_loads(loads: list[str], committed: dict[str, int] | None) -> list[str]:
@@ -31,6 +32,9 @@ def compact_loads(spark: SparkSession, name: str, target_bytes: int | None = Non
                   committed: dict[str, int] | None = None) -> DataFrame:
     """Rewrite each data partition's committed loads into files near ``target_bytes``.
 
+    Only partitions with several files under half the target, or one over twice
+    the target, are rewritten.
+
     Without ``target_bytes`` the table's target-size property is used, else
     512 MiB.
 
@@ -41,6 +45,15 @@ def compact_loads(spark: SparkSession, name: str, target_bytes: int | None = Non
     """
     if target_bytes is None:
         target_bytes = target_file_size(spark, name, DEFAULT_TARGET_BYTES)
+    # Rewritten files compress better or worse than the old ones, so a second look may find some still off target.
+    for _ in range(MOST_PASSES):
+        if not _compact_once(spark, name, target_bytes, committed):
+            break
+    return file_listing(spark, name)
+
+
+def _compact_once(spark: SparkSession, name: str, target_bytes: int, committed: dict[str, int] | None) -> bool:
+    """Rewrite the partitions whose files are off target; False if there were none."""
     parts = partition_columns(spark, name)
     data_parts = [c for c in parts if c != LOAD_COLUMN]
     listing = file_listing(spark, name).cache()
@@ -48,22 +61,18 @@ def compact_loads(spark: SparkSession, name: str, target_bytes: int | None = Non
     eligible = committed_loads(loads, committed)
     scope = listing.filter(F.col(LOAD_COLUMN).isin(eligible))
     groups = (scope.groupBy(*data_parts)
-              .agg(F.count(F.lit(1)).alias("files"), F.max("bytes").alias("largest"),
-                   F.sum("records").alias("rows")))
-    needy = groups.filter((F.col("files") > 1) | (F.col("largest") > 2 * target_bytes))
+              .agg(F.sum((F.col("bytes") < target_bytes / 2).cast("int")).alias("small"), F.max("bytes").alias("largest"),
+                   F.greatest(F.lit(1), F.ceil(F.sum("bytes") / target_bytes)).alias("files")))
+    needy = groups.filter((F.col("small") > 1) | (F.col("largest") > 2 * target_bytes))
     work = scope.join(needy, _null_safe(scope, needy, data_parts), "left_semi")
     touched_old = [tuple(r) for r in work.select(*parts).distinct().collect()]
     if touched_old:
         new_load = f"{COMPACTED_PREFIX}-{uuid.uuid4().hex[:12]}"
-        rows_per_file = rows_per_target_file(work, target_bytes)
-        new_parts = sorted({t[:-1] for t in touched_old}, key=str)
-        touched = touched_old + [p + (new_load,) for p in new_parts]
-        rows = rows_in_partitions(spark, name, touched_old).withColumn(LOAD_COLUMN, F.lit(new_load))
-        counts = (needy.select(*data_parts, "rows").withColumn(LOAD_COLUMN, F.lit(new_load)))
-        laid = sized_layout(rows, parts, rows_per_file, counts=counts)
-        rewrite_partitions(spark, name, laid, touched, rows_per_file=None)
+        touched = touched_old + [p + (new_load,) for p in sorted({t[:-1] for t in touched_old}, key=str)]
+        rows = deal_to_files(rows_in_partitions(spark, name, touched_old), data_parts, needy.select(*data_parts, "files"))
+        rewrite_partitions(spark, name, rows.withColumn(LOAD_COLUMN, F.lit(new_load)), touched, rows_per_file=None)
     listing.unpersist()
-    return file_listing(spark, name)
+    return bool(touched_old)
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):

@@ -14,19 +14,18 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.mutations import (MergeCardinalityError, delete_rows, matching_rows, merge_upsert,
+from tidewater.operators.mutations import (check_merge_cardinality, delete_rows, matching_rows, merge_upsert,
                                            update_rows)
+from tidewater.session import materialize
 from tidewater.tables.audit import file_listing, summarize_listings
 from tidewater.tables.ddl import dynamic_overwrite_in_force, partition_columns, sql_literal, table_columns
 
 # Above this many touched partitions the rewrite reads the table through a
 # semi join instead of a literal partition predicate.
 MAX_LITERAL_PARTITIONS = 2000
-# Most repeated source keys probed in the target with a pushed-down IN filter.
-MAX_PROBE_KEYS = 10_000
 # Largest per-partition file plan that is broadcast to the writer tasks.
 MAX_BROADCAST_PARTITIONS = 200_000
 
@@ -57,13 +56,13 @@ def partition_filter(part_cols: list[str], values: list[tuple]) -> Column:
         lasts.setdefault(tuple(vals[:-1]), []).append(vals[-1])
     terms = []
     for firsts, ends in lasts.items():
-        last = F.col(part_cols[-1])
-        some = last.isin([v for v in ends if v is not None])
-        terms.append(reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(part_cols, firsts)],
-                            some | last.isNull() if None in ends else some))
+        some = [f"`{c}` <=> {sql_literal(v)}" for c, v in zip(part_cols, firsts)]
+        known = ", ".join(sql_literal(v) for v in ends if v is not None)
+        last = [f"`{part_cols[-1]}` IN ({known})"] * bool(known) + [f"`{part_cols[-1]}` IS NULL"] * (None in ends)
+        terms.append("(" + " AND ".join([*some, f"({' OR '.join(last)})"]) + ")")
     while len(terms) > 1:  # joined in pairs: a chain of thousands would overflow the planner's stack
-        terms = [reduce(lambda a, b: a | b, terms[i:i + 2]) for i in range(0, len(terms), 2)]
-    return terms[0]
+        terms = [f"({' OR '.join(terms[i:i + 2])})" for i in range(0, len(terms), 2)]
+    return F.expr(terms[0])
 
 
 def restrict_to_partitions(spark: SparkSession, df: DataFrame, parts: list[str], touched: list[tuple]) -> DataFrame:
@@ -133,7 +132,7 @@ def rewrite_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touc
         for r in before:
             key = tuple(r[c] for c in parts)
             sizes[key] = sizes.get(key, 0) + r["records"]
-        rows = sized_layout(rows, parts, rows_per_file, counts=[k + (max(v, 1),) for k, v in sizes.items()])
+        rows = sized_layout(rows, parts, rows_per_file, counts=[k + (max(v, 1),) for k, v in sizes.items()], only=True)
     rows.write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
     after = _listing_rows(spark, name, parts, touched)
@@ -154,71 +153,23 @@ def _distinct_partitions(df: DataFrame, parts: list[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*parts).distinct().collect()]
 
 
-LISTING_COLUMNS = ["file_path", "records", "bytes"]
-
-
-def _per_file(rows: DataFrame, parts: list[str], hit: Column) -> DataFrame:
-    return (rows.groupBy("file_path", *parts)
-            .agg(F.count(F.lit(1)).alias("records"), F.max("bytes").alias("bytes"), F.max(hit).alias("_hit")))
-
-
-def _scoped(spark: SparkSession, per_file: DataFrame, parts: list[str],
-            extra: set[tuple] = frozenset()) -> tuple[list[tuple], list]:
-    """Touched partitions (files with a hit, plus ``extra``) and their file listing.
-
-    The per-file table is cached while its two small results are collected:
-    first the partitions with a hit, then the files of the touched partitions.
-    """
-    per_file = per_file.cache()
-    try:
-        hit_parts = {tuple(r) for r in per_file.filter(F.col("_hit").isNotNull()).select(*parts).distinct().collect()}
-        touched = sorted(hit_parts | set(extra), key=repr)
-        listing = (restrict_to_partitions(spark, per_file, parts, touched)
-                   .select("file_path", *parts, "records", "bytes").collect() if touched else [])
-    finally:
-        per_file.unpersist()
-    return touched, listing
-
-
-def _table_files(spark: SparkSession, name: str) -> tuple[DataFrame, list[str]]:
-    parts = partition_columns(spark, name)
-    table = spark.table(name)
-    return table.select(*table.columns, F.col("_metadata.file_path").alias("file_path"),
-                        F.col("_metadata.file_size").alias("bytes")), parts
-
-
 def merge_into(spark: SparkSession, name: str, source: DataFrame, key: str) -> RewriteResult:
     """``MERGE INTO name USING source ON key`` persisted by partition rewrite.
 
     Touched partitions are those of target rows whose key occurs in the
     source, plus those the source rows name; a matched row whose partition
-    values change leaves its old partition.  One pass over the target's keys
-    finds the touched partitions, their files and any multiple match, which
-    raises before anything is written.
+    values change leaves its old partition.  A multiple match raises before
+    anything is written.
     """
-    files, parts = _table_files(spark, name)
-    columns = spark.table(name).columns
-    source = source.select(*columns)
-    repeated = (source.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select(key))
-    sample = [r[0] for r in repeated.limit(MAX_PROBE_KEYS + 1).collect()]
-    if sample:
-        # Only keys repeated in the source can break the merge; probe the target for them alone.
-        if len(sample) <= MAX_PROBE_KEYS:
-            hits = spark.table(name).select(key).filter(F.col(key).isin(sample))
-        else:
-            hits = spark.table(name).select(key).join(repeated, key, "left_semi")
-        found = hits.limit(1).collect()
-        if found:
-            raise MergeCardinalityError(
-                f"merge source has several rows for {key}={found[0][0]!r} that match the target")
-    source_keys = source.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_n", F.lit(1))
-    keyed = files.select("file_path", "bytes", key, *parts).join(source_keys, key, "left")
-    per_file = _per_file(keyed, parts, F.col("_n"))
-    touched, before = _scoped(spark, per_file, parts, set(_distinct_partitions(source, parts)))
+    parts = partition_columns(spark, name)
+    target = spark.table(name)
+    # Computed once: a source that would come out differently later can't reach partitions that aren't replaced.
+    source = materialize(source.select(*target.columns))
+    check_merge_cardinality(target, source, key)
+    matched = target.join(source.select(key), key, "left_semi")
+    touched = _distinct_partitions(matched.select(*parts).unionByName(source.select(*parts)), parts)
     current = rows_in_partitions(spark, name, touched)
-    new_rows = merge_upsert(current, source, key, check=False)
-    return rewrite_partitions(spark, name, new_rows, touched, before=before)
+    return rewrite_partitions(spark, name, merge_upsert(current, source, key, check=False), touched)
 
 
 def update_table(spark: SparkSession, name: str, assignments: dict[str, Column], predicate: Column) -> RewriteResult:
@@ -256,7 +207,8 @@ def delete_from(spark: SparkSession, name: str, predicate: Column) -> RewriteRes
 
 
 def sized_layout(df: DataFrame, part_cols: list[str], rows_per_file: int,
-                 counts: DataFrame | list[tuple] | None = None, max_tasks: int | None = None) -> DataFrame:
+                 counts: DataFrame | list[tuple] | None = None, max_tasks: int | None = None,
+                 only: bool = False) -> DataFrame:
     """Spread each partition's rows over ``ceil(rows / rows_per_file)`` writer groups.
 
     ``counts`` (partition columns plus ``rows``) may be given when known;
@@ -264,7 +216,9 @@ def sized_layout(df: DataFrame, part_cols: list[str], rows_per_file: int,
     partition are split by a hash of their values, so a hot partition is
     written by many tasks in parallel and a small one by one task; groups are
     hashed onto at most ``max_tasks`` writer tasks (the shuffle width by
-    default), each writing one file per group it holds.
+    default), each writing one file per group it holds.  With ``only``, a row
+    of a partition that ``counts`` doesn't name stops the write: overwriting its
+    partition would erase rows.
     """
     rows_per_file = max(1, int(rows_per_file))
     spark = df.sparkSession
@@ -286,15 +240,37 @@ def sized_layout(df: DataFrame, part_cols: list[str], rows_per_file: int,
     side = F.broadcast(spread) if n_parts <= MAX_BROADCAST_PARTITIONS else spread
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(spread[c]) for c in part_cols])
     joined = df.join(side, cond, "left").drop(*[spread[c] for c in part_cols])
-    salted = joined.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_files"), F.lit(1))))
+    unknown = F.raise_error(F.lit("a row belongs to a partition that this change does not rewrite")).cast("int") if only else F.lit(1)
+    salted = joined.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_files"), unknown)))
     if max_tasks is None:
         max_tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     tasks = int(min(max_tasks, max(1, total)))
     return salted.repartition(tasks, *part_cols, "_salt").drop("_files", "_salt")
 
 
-def rows_per_target_file(listing: DataFrame, target_bytes: int, default_row_bytes: int = 200) -> int:
-    """Rows per file that make files near ``target_bytes`` given a file listing."""
-    agg = listing.agg(F.sum("bytes").alias("b"), F.sum("records").alias("r")).collect()[0]
-    row_bytes = (agg["b"] / agg["r"]) if agg["r"] else default_row_bytes
-    return max(1, int(math.floor(target_bytes / max(row_bytes, 1e-9))))
+def deal_to_files(df: DataFrame, part_cols: list[str], files: DataFrame) -> DataFrame:
+    """Lay out a table's rows so that each partition is written as its number of equally large files.
+
+    ``files`` has the partition columns and ``files``.  A row's place in its
+    partition is its place within the task that reads it, plus the rows that
+    earlier tasks read of the same partition, so equal rows are dealt out like any
+    others.  Two files of one partition never share a writer task.
+    """
+    spark = df.sparkSession
+    numbered = df.sortWithinPartitions(*part_cols).withColumn("_at", F.monotonically_increasing_id())
+    numbered = numbered.withColumn("_task", F.shiftright("_at", 33))
+    # Names of their own on the side of the plan, since it comes from the same rows.
+    keys = [f"_part{number}" for number, _ in enumerate(part_cols)]
+    same = lambda names, others: reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(names, others)])
+    runs = (numbered.groupBy(*[F.col(c).alias(key) for c, key in zip(part_cols, keys)], F.col("_task").alias("_reader"))
+            .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows")))
+    partition = Window.partitionBy(*keys)
+    earlier = F.sum("_rows").over(partition.orderBy("_reader")) - F.col("_rows")
+    runs = runs.select(*keys, "_reader", (earlier - F.col("_first")).alias("_shift"), F.sum("_rows").over(partition).alias("_total"))
+    wanted = files.select(*[F.col(c).alias(f"{key}_") for c, key in zip(part_cols, keys)], "files")
+    plan = runs.join(wanted, same(keys, [f"{key}_" for key in keys]), "left")
+    tasks = max(int(files.agg(F.max("files")).first()[0] or 1), int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    joined = numbered.join(plan, same([*part_cols, "_task"], [*keys, "_reader"]), "left")
+    number = F.floor((F.col("_at") + F.col("_shift")) * F.col("files") / F.col("_total"))
+    writer = F.pmod(F.xxhash64(*part_cols) + F.coalesce(number, F.lit(0)), F.lit(tasks)).cast("int")
+    return joined.repartitionById(tasks, writer).select(*df.columns)
