@@ -32,12 +32,15 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     repeated turns.  Null texts are empty, null speakers are called ``unknown``,
     turns without a number open part 0, and turns without a dialogue make up one
     together.  A dialogue of narrators alone has no participant and no row.
+    ``<|`` in texts and names becomes ``<\\|``, and a line break in a name a space.
     """
+    # A text or name that holds a mark of the format must not start or end a turn.
+    plain = lambda words: F.replace(words, F.lit("<|"), F.lit("<\\|"))
     number = F.col(turn_col).cast("long")
     said = turns.select(
         F.col(conv_col).alias("conv_id"), F.coalesce(F.floor(number / block), F.lit(0)).cast("long").alias("part"),
-        F.struct(number.alias("turn"), F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown")).alias("speaker"),
-                 F.coalesce(F.col(text_col), F.lit("")).alias("text")).alias("said"))
+        F.struct(number.alias("turn"), F.translate(plain(F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown"))), "\r\n", "  ").alias("speaker"),
+                 plain(F.coalesce(F.col(text_col), F.lit(""))).alias("text")).alias("said"))
     cast = (said.where(~F.col("said.speaker").isin(*NARRATORS))
             .select(F.col("conv_id").alias("__conv"), F.col("said.speaker").alias("assistant")).distinct())
     parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))

@@ -133,13 +133,14 @@ def judge_quality(docs: DataFrame, log_ratios: DataFrame, text_col: str = "text"
     ``target_score`` is the mean log ratio over the n-grams of the whole text,
     and null without any.  A row is kept when it passes the base rules and
     scores at least ``threshold``.  Null texts are empty; repeated rows stay.
+    Columns of ``docs`` with the names of new ones are replaced.
     """
-    rows = with_text_statistics(docs, text_col).withColumn("__row", F.monotonically_increasing_id())
+    rows = with_text_statistics(docs.drop("target_score", "kept"), text_col).withColumn("__row", F.monotonically_increasing_id())
     keys = [c for c in rows.columns if c != text_col]
     # Ratios are at most ``buckets`` rows.  Each text's sum is combined in the task that reads it.
-    scored = (rows.select(*keys, F.explode_outer(ngram_buckets(F.col(text_col), buckets)).alias("bucket"))
-              .join(F.broadcast(log_ratios), "bucket", "left")
-              .groupBy(*keys).agg(F.avg(F.coalesce("log_ratio", F.when(F.col("bucket").isNotNull(), 0.0)))
+    scored = (rows.select(*keys, F.explode_outer(ngram_buckets(F.col(text_col), buckets)).alias("__bucket"))
+              .join(F.broadcast(log_ratios.toDF("__bucket", "__ratio")), "__bucket", "left")
+              .groupBy(*keys).agg(F.avg(F.coalesce("__ratio", F.when(F.col("__bucket").isNotNull(), 0.0)))
                                   .alias("target_score")).drop("__row"))
     passes = F.coalesce(F.col("target_score") >= threshold, F.lit(False))
     return scored.withColumn("kept", ~F.col("base_failed") & passes)
