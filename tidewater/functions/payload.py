@@ -29,7 +29,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` needs it."""
     return F.transform(F.array(value), use)[0]
 
@@ -59,7 +59,7 @@ def json_object(text: Column | str) -> Column:
         return F.struct(F.try_parse_json(F.concat(F.lit("["), x["text"], F.lit(',"'), seal, F.lit('"]'))).alias("both"),
                         seal.alias("seal"))
 
-    return _once(_once(F.struct(_col(text).alias("text")), sealed), lambda x: F.when(
+    return once(once(F.struct(_col(text).alias("text")), sealed), lambda x: F.when(
         F.try_variant_get(x["both"], "$[1]", "string") == x["seal"], F.try_variant_get(x["both"], "$[0]", "variant")))
 
 
@@ -77,7 +77,7 @@ def json_texts(text: Column | str) -> Column:
         # Control characters are not allowed in JSON; such a text must not become valid by the replacements.
         return F.when(~text.rlike("[\x01-\x04]"), marked)
 
-    return json_object(_once(_col(text), mark))
+    return json_object(once(_col(text), mark))
 
 
 def _struct_of_strings(names: list[str]) -> str:
@@ -93,7 +93,7 @@ def trade_message(variant: Column | str) -> Column:
     """
     message = F.try_variant_get(_col(variant), "$", _struct_of_strings(TRADE_FIELDS))
     bare = lambda value: F.when(value.contains(_NUMBER), F.regexp_replace(value, f'"?{_NUMBER}([^"]*)"?', "$1")).otherwise(value)
-    return _once(message, lambda m: F.when(
+    return once(message, lambda m: F.when(
         m.isNotNull(), F.struct(*[bare(m.getField(name)).alias(name) for name in TRADE_FIELDS])))
 
 

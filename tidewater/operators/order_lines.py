@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.payload import (decode_payload, envelope_metadata_map, envelope_row_image,
-                                         flat_row_image, json_object, object_has_key)
+                                         flat_row_image, json_object, object_has_key, once)
 from tidewater.functions.values import cast_date, decimal_money, partition_path, record_key, year_month
 from tidewater.operators.columns import select_where
 from tidewater.schemas import (MONEY, ORDER_LINE_FIELDS, ORDER_LINE_INT_FIELDS,
@@ -156,8 +156,8 @@ def usable_change_events(records: DataFrame, payload: str = "data",
 
     Columns: the ten fields (lower case), operation, change_ts, transaction_id.
     """
-    v = json_object(decode_payload(payload))
-    event = F.struct(envelope_row_image(v).alias("img"), envelope_metadata_map(v).alias("m"))
+    event = once(json_object(decode_payload(payload)),
+                 lambda v: F.struct(envelope_row_image(v).alias("img"), envelope_metadata_map(v).alias("m")))
 
     def usable(e):
         return ((e["m"].getItem("record-type") == "data") & e["m"].getItem("operation").isin(*operations)
