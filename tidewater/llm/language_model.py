@@ -112,7 +112,7 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-                discount: float = 0.75, block_bytes: int = 4 << 20) -> DataFrame:
+                discount: float = 0.75, block_bytes: int = 6 << 20) -> DataFrame:
     """Log10-probability of each whole text under a model of the rows for which ``learn_from`` is true.
 
     Tokens are runs of characters other than ASCII white space, with A-Z in
