@@ -8,9 +8,11 @@ from tests.compare import same_multiset
 from tidewater.operators.comparison import compare_copies, net_changes
 from tidewater.operators.mutations import MergeCardinalityError, merge_changes
 from tidewater.operators.trades import hourly_notional
-from tidewater.plans import month_totals, replicas, trades
+from tidewater.operators.prices import off_price_trades
+from tidewater.plans import month_totals, replicas, trade_history, trades
 from tidewater.plans.order_lines import order_line_current_state, order_line_state
 from tidewater.session import new_workspace
+from tidewater.tables.ordered import rows_of, write_in_order
 
 CASES = [
     (month_totals.order_month_totals, month_totals.ORDER_MONTH_TOTALS_SQL),
@@ -18,6 +20,9 @@ CASES = [
     (replicas.merge_change_feed, replicas.MERGE_CHANGE_FEED_SQL),
     (replicas.replica_reconciliation, replicas.REPLICA_RECONCILIATION_SQL),
     (trades.daily_trade_bars, trades.DAILY_TRADE_BARS_SQL),
+    (replicas.order_line_audit, replicas.ORDER_LINE_AUDIT_SQL),
+    (replicas.product_order_book, replicas.PRODUCT_ORDER_BOOK_SQL),
+    (trade_history.trade_price_check, trade_history.TRADE_PRICE_CHECK_SQL),
 ]
 
 
@@ -109,3 +114,34 @@ def test_notional_is_rounded_once_and_survives_huge_numbers(spark):
                                     "symbol string, quantity string, price string, trade_datetime string")
     found = {r.symbol: str(r.notional) for r in hourly_notional(trades_).collect()}
     assert found == {"A": "0.000004", "B": "7.000000", "C": "-3.375000"}
+
+
+@pytest.mark.parametrize("block_rows", [3, 7, 1000])
+def test_prices_are_judged_across_blocks_and_hours(spark, block_rows):
+    """Made-up trades of one symbol over several hours, one in nine a typing error, each delivered twice."""
+    prices = [str(1000 + n if n % 9 == 5 else 10 + n % 4) for n in range(60)]
+    rows = [(n + copy * 100, str(n), "S", "1", price, f"2026-03-01 {10 + n // 25}:00:{n % 25:02d}")
+            for copy in (0, 1) for n, price in enumerate(prices)]
+    trades_ = spark.createDataFrame(rows, "seq_no long, tradeid string, symbol string, quantity string, price string, trade_datetime string")
+    wanted = {n for n in range(3, 60) for middle in [sorted(int(price) for price in prices[n - 3:n])[1]]
+              if int(prices[n]) > 10 * middle or 10 * int(prices[n]) < middle}
+    assert {row.seq_no for row in off_price_trades(trades_, before=3, block_rows=block_rows).collect()} == wanted
+
+
+def test_ordered_files_are_equally_large_and_few_are_opened(spark):
+    """Made-up rows, a third of them equal."""
+    rows = spark.range(900).selectExpr("CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 = 1 THEN NULL ELSE concat('s', id % 40) END AS symbol",
+                                       "IF(id % 3 = 0, 0, id) AS time").repartition(5)
+    table = new_workspace(spark, "ordered_test").table("history")
+    write_in_order(rows, table, ["symbol", "time"], 100)
+    stored = [tuple(row) for row in spark.table(table).select("_metadata.file_path", "symbol", "time").collect()]
+    files = {}
+    for path, *row in stored:
+        files.setdefault(path, []).append((row[0] is not None, row[0] or "", row[1]))
+    assert sorted(map(len, files.values())) == [100] * 9
+    assert sorted(row for part in files.values() for row in part) == [row for part in sorted(files.values()) for row in part]
+    assert sorted(map(str, rows.collect())) == sorted(map(str, spark.table(table).collect()))
+    for symbol in ("hot", None, "s7", "absent"):
+        found = rows_of(spark, table, "symbol", symbol)
+        assert found.count() == sum(row[1] == symbol for row in stored)
+        assert len(found.inputFiles()) <= 4

@@ -119,6 +119,15 @@ def first_deliveries(trades: DataFrame, sequence: str = "seq_no") -> DataFrame:
     return first.select("tradeid", "row.*")
 
 
+def priced_trades(trades: DataFrame, sequence: str = "seq_no") -> DataFrame:
+    """Every trade once, if it has an event time and its quantity ``q`` and price ``p`` are numbers."""
+    return (first_deliveries(trades, sequence)
+            .select(sequence, "tradeid", "symbol", "trade_datetime",
+                    F.to_date(F.substring("trade_datetime", 1, 10)).alias("trade_date"),
+                    lenient_decimal("quantity").alias("q"), lenient_decimal("price").alias("p"))
+            .where("trade_date IS NOT NULL AND q IS NOT NULL AND p IS NOT NULL"))
+
+
 def daily_bars(trades: DataFrame, sequence: str = "seq_no") -> DataFrame:
     """Open, high, low, close, volume and average price per symbol and UTC event day.
 
@@ -128,11 +137,7 @@ def daily_bars(trades: DataFrame, sequence: str = "seq_no") -> DataFrame:
     last trade by event time, then sequence number; they are found by partial
     aggregates, so a day's trades are never sorted or gathered.
     """
-    valid = (first_deliveries(trades, sequence)
-             .select("symbol", F.to_date(F.substring("trade_datetime", 1, 10)).alias("trade_date"),
-                     F.struct("trade_datetime", sequence).alias("at"),
-                     lenient_decimal("quantity").alias("q"), lenient_decimal("price").alias("p"))
-             .where("trade_date IS NOT NULL AND q IS NOT NULL AND p IS NOT NULL"))
+    valid = priced_trades(trades, sequence).withColumn("at", F.struct("trade_datetime", sequence))
     money = lambda value: value.cast("decimal(38,10)")
     bars = valid.groupBy("symbol", "trade_date").agg(
         money(F.min_by("p", "at")).alias("open"), money(F.max("p")).alias("high"), money(F.min("p")).alias("low"),

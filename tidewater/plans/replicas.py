@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.comparison import compare_copies
-from tidewater.operators.history import counted_events, validity_periods
+from tidewater.operators.history import changed_values, counted_events, daily_book, validity_periods
 from tidewater.operators.mutations import MergeCardinalityError, merge_changes
 from tidewater.operators.order_lines import usable_change_events
 from tidewater.operators.profile import field_profile
@@ -28,6 +28,17 @@ def order_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity_periods(events, "line_id", "change_ts", F.col("operation") == "delete")
 
 
+def order_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that changed in an order line, with its old and new value and the time of the change."""
+    columns = [name.lower() for name in ORDER_LINE_FIELDS if name != "LINE_ID"]
+    return changed_values(order_line_versions(spark, data_dir), "line_id", columns)
+
+
+def product_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines, units and sales that each product has on the books at the end of every day that changed them."""
+    return daily_book(order_line_versions(spark, data_dir), "product_id", "quantity", "unit_price")
+
+
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields and JSON types that arrive on each stream, to notice when senders change their messages."""
     feeds = [input_table(spark, data_dir, feed).select(F.lit(feed).alias("feed"), F.col(payload).alias("payload"),
@@ -73,6 +84,28 @@ SELECT LINE_ID, LINE_NUMBER, ORDER_ID, PRODUCT_ID, QUANTITY, UNIT_PRICE, DISCOUN
 FROM periods WHERE op <> 'delete'
 """
 
+# Reference SQL (DuckDB) for the values that changed between a version and the one it replaced.
+_SHOWN = {name: f"CAST({{0}}.{name} AS VARCHAR)" for name in (field.lower() for field in ORDER_LINE_FIELDS if field != "LINE_ID")}
+_SHOWN |= {name.lower(): f"regexp_replace(CAST({{0}}.{name} AS VARCHAR), '\\.?0+$', '')" for name in ORDER_LINE_MONEY_FIELDS}
+ORDER_LINE_AUDIT_SQL = f"WITH v AS ({ORDER_LINE_VERSIONS_SQL})" + " UNION ALL ".join(
+    f"""
+SELECT n.line_id, n.valid_from AS changed_at, '{name}' AS column_name, {shown.format('o')} AS old_value, {shown.format('n')} AS new_value
+FROM v n JOIN v o ON n.line_id = o.line_id AND n.valid_from = o.valid_to WHERE n.{name} IS DISTINCT FROM o.{name}"""
+    for name, shown in _SHOWN.items())
+
+# Reference SQL (DuckDB) for what each product has on the books at the end of each day with a change.
+PRODUCT_ORDER_BOOK_SQL = f"""
+WITH v AS ({ORDER_LINE_VERSIONS_SQL}),
+days AS (SELECT product_id, CAST(valid_from AS DATE) AS book_date FROM v WHERE valid_from IS NOT NULL
+         UNION SELECT product_id, CAST(valid_to AS DATE) FROM v WHERE valid_to IS NOT NULL)
+SELECT d.product_id, d.book_date, COUNT(v.line_id) AS lines, CAST(SUM(v.quantity) AS BIGINT) AS units,
+       CAST(SUM(CAST(v.quantity AS DECIMAL(10,0)) * CAST(v.unit_price AS DECIMAL(27,10))) AS DECIMAL(38,10)) AS sales
+FROM days d LEFT JOIN v ON v.product_id IS NOT DISTINCT FROM d.product_id
+  AND (v.valid_from IS NULL OR v.valid_from < d.book_date + INTERVAL 1 DAY)
+  AND (v.valid_to IS NULL OR v.valid_to >= d.book_date + INTERVAL 1 DAY)
+GROUP BY ALL
+"""
+
 # Reference SQL (DuckDB) for the net changes of a merge.
 MERGE_CHANGE_FEED_SQL = f"""
 WITH signed AS (SELECT id, name, dt, hh, 1 AS n FROM ({MERGE_UPSERT_SQL})
