@@ -5,6 +5,7 @@ import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.trades import trade_rows
@@ -173,6 +174,40 @@ def test_compaction_folds_only_committed_loads(spark):
     assert {r.file_path for r in again} == {r.file_path for r in listing}  # nothing left to rewrite
 
 
+@pytest.mark.parametrize("step", ["note_written", "finish_compactions"])
+def test_backlog_in_limited_batches_survives_a_broken_compaction(spark, monkeypatch, step):
+    """Made-up trades in six files; the first compaction breaks off, once before and once after its write counts."""
+    from tidewater.plans.trades import maintained_trade_ingest
+    from tidewater.streaming import compaction
+    from tidewater.streaming.writer import attempts_table
+    ws = new_workspace(spark, "upkeep-test")
+    landing, table = ws.path("capture"), ws.table("trades")
+    hour = calendar.timegm((2026, 3, 1, 10, 0, 0))
+    for part in range(6):
+        _append(spark, [_trade(i, str(i), hour + (i % 2) * 3600, "S") for i in range(part * 10, part * 10 + 10)], landing)
+    real, calls = getattr(compaction, step), []
+
+    def break_off(*args):
+        calls.append(args)
+        if spark.catalog.tableExists(table + "_compactions") and not broken:
+            broken.append(step)
+            raise RuntimeError("simulated crash inside a compaction")
+        return real(*args)
+
+    broken, batches = [], []
+    monkeypatch.setattr(compaction, step, break_off)
+    run = lambda: maintained_trade_ingest(
+        spark, kinesis_source(spark, "t", "us-east-1", "TRIM_HORIZON", capture=landing, batch_limit=1), table,
+        ws.checkpoint("upkeep-test", table), batches=2, after_write=batches.append)
+    with pytest.raises(Exception, match="simulated crash"):
+        run()
+    assert batches == [0, 1] and read_loaded(spark, table).count() == 20
+    assert {tuple(row) for row in run().collect()} == {("1", "10", 30, 1), ("1", "11", 30, 1)}
+    assert batches == [0, 1, 2, 3, 4, 5]
+    assert sorted(int(row.tradeid) for row in read_loaded(spark, table).collect()) == list(range(60))
+    assert spark.sql(f"SHOW PARTITIONS {attempts_table(table)}").count() == 1
+
+
 def test_full_load_notices_feed_the_file_ingest(spark, small_dir):
     from tidewater.operators.order_lines import file_order_lines
     from tidewater.session import input_table

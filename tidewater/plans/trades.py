@@ -19,7 +19,7 @@ from tidewater.operators.trades import (daily_bars, hourly_notional, parse_trade
 from tidewater.schemas import TRADE_TABLE, TableDef
 from tidewater.session import Workspace, input_table, new_workspace
 from tidewater.sources.streams import kinesis_source
-from tidewater.streaming.compaction import DEFAULT_TARGET_BYTES, compact_loads
+from tidewater.streaming.compaction import DEFAULT_TARGET_BYTES, compact_every, compact_loads
 from tidewater.streaming.progress import ProgressRecorder
 from tidewater.streaming.writer import (LoadWriter, ensure_loaded_table, read_loaded, run_until_caught_up,
                                         start_stream, trigger_options)
@@ -35,7 +35,7 @@ KAFKA_JOB = "trade_ingest_kafka"
 def start_trade_ingest(spark: SparkSession, records: DataFrame, table: str, checkpoint: str,
                        payload: str = "data", id_col: str = "seq_no", rejects_table: str | None = None,
                        trigger: dict | None = None, rows_per_file: int | None = 1_000_000,
-                       after_write=None, query_name: str | None = None):
+                       after_write=None, query_name: str | None = None, before_write=None):
     """Start the trade ingest on a stream of records; returns the running query."""
     ensure_loaded_table(spark, table, TRADE_TABLE)
     targets = {table: trade_rows_from_parsed}
@@ -43,7 +43,7 @@ def start_trade_ingest(spark: SparkSession, records: DataFrame, table: str, chec
         ensure_loaded_table(spark, rejects_table, REJECTS_TABLE)
         targets[rejects_table] = lambda parsed: rejects_from_parsed(parsed, id_col)
     writer = LoadWriter(targets, prepare=lambda b: parse_trade_records(b, payload, (id_col,)),
-                        rows_per_file=rows_per_file, after_write=after_write)
+                        rows_per_file=rows_per_file, after_write=after_write, before_write=before_write)
     trig = trigger_options() if trigger is None else trigger
     return start_stream(records, writer, checkpoint, trig, query_name)
 
@@ -172,6 +172,22 @@ def target_size_write(spark: SparkSession, data_dir: str, target_bytes: int | No
     return listing.select("file_path", "day", "hour", "records", "bytes")
 
 
+def maintained_trade_ingest(spark: SparkSession, records: DataFrame, table: str, checkpoint: str, batches: int = 4,
+                            target_bytes: int | None = DEFAULT_TARGET_BYTES, after_write=None) -> DataFrame:
+    """Work off a backlog of trades while keeping their table compact; returns rows and files per (day, hour).
+
+    ``records`` is a stream whose source limits a micro-batch.  The table is
+    compacted before every ``batches``-th micro-batch, and once more at the end.
+    A call with the same checkpoint resumes after the last finished batch.
+    """
+    query = start_trade_ingest(spark, records, table, checkpoint, trigger=trigger_options(available_now=True),
+                               before_write=compact_every(batches, target_bytes), after_write=after_write)
+    run_until_caught_up(query, True)
+    progress = query.lastProgress
+    files = compact_loads(spark, table, target_bytes, {str(query.id): int(progress["batchId"])} if progress else None)
+    return files.groupBy("day", "hour").agg(F.sum("records").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files"))
+
+
 # Reference SQL (DuckDB) for the trade rows of the whole captured stream.
 TRADE_ROWS_SQL = """
 WITH src AS (SELECT seq_no, decode(data) AS t FROM trade_records),

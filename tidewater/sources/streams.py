@@ -26,7 +26,7 @@ def kinesis_endpoint(region: str) -> str:
 
 
 def kinesis_options(stream_name: str, region: str, starting_position: str = "LATEST",
-                    use_instance_profile: bool | None = None) -> dict[str, str]:
+                    use_instance_profile: bool | None = None, batch_limit: int | None = None) -> dict[str, str]:
     """Options of the Kinesis source; the endpoint follows from the region."""
     if starting_position.upper() not in KINESIS_POSITIONS:
         raise ValueError(f"starting position must be one of {KINESIS_POSITIONS}")
@@ -34,15 +34,19 @@ def kinesis_options(stream_name: str, region: str, starting_position: str = "LAT
             "startingposition": starting_position.upper()}
     if use_instance_profile is not None:
         opts["awsUseInstanceProfile"] = str(use_instance_profile).lower()
+    if batch_limit is not None:
+        opts["kinesis.executor.maxFetchRecordsPerShard"] = str(batch_limit)
     return opts
 
 
-def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
+def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "latest",
+                  batch_limit: int | None = None) -> dict[str, str]:
     """Options of the Kafka source."""
     if starting_offsets not in KAFKA_OFFSETS:
         raise ValueError(f"starting offsets must be one of {KAFKA_OFFSETS}")
+    limit = {} if batch_limit is None else {"maxOffsetsPerTrigger": str(batch_limit)}
     return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
-            "startingOffsets": starting_offsets}
+            "startingOffsets": starting_offsets, **limit}
 
 
 def capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,16 +72,18 @@ def _after_start(df: DataFrame, time_col: str) -> DataFrame:
 
 def kinesis_source(spark: SparkSession, stream_name: str, region: str,
                    starting_position: str = "LATEST", capture: str | None = None,
-                   use_instance_profile: bool | None = None) -> DataFrame:
+                   use_instance_profile: bool | None = None, batch_limit: int | None = None) -> DataFrame:
     """A Kinesis stream as (data, partition_key, seq_no, arrival_ts).
 
     ``TRIM_HORIZON`` reads from the oldest record, ``LATEST`` only records
     arriving after the query starts.  With ``capture`` the records come from
-    a Parquet capture of the stream instead of the service.
+    a Parquet capture of the stream instead of the service.  ``batch_limit``
+    bounds what one micro-batch takes: records of each shard, or files of a
+    capture.
     """
-    opts = kinesis_options(stream_name, region, starting_position, use_instance_profile)
+    opts = kinesis_options(stream_name, region, starting_position, use_instance_profile, batch_limit)
     if capture is not None:
-        records = capture_stream(spark, capture).select("data", "partition_key", "seq_no", "arrival_ts")
+        records = capture_stream(spark, capture, batch_limit).select("data", "partition_key", "seq_no", "arrival_ts")
         return _after_start(records, "arrival_ts") if opts["startingposition"] == "LATEST" else records
     raw = spark.readStream.format("kinesis").options(**opts).load()
     return raw.select(F.col("data"), F.col("partitionKey").alias("partition_key"),
@@ -86,16 +92,18 @@ def kinesis_source(spark: SparkSession, stream_name: str, region: str,
 
 
 def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 starting_offsets: str = "latest", capture: str | None = None) -> DataFrame:
+                 starting_offsets: str = "latest", capture: str | None = None,
+                 batch_limit: int | None = None) -> DataFrame:
     """A Kafka topic as (topic, msg_partition, msg_offset, key, value, msg_ts).
 
     ``earliest`` reads every partition from its first offset, ``latest`` only
     records produced after the start.  With ``capture`` the records come from
-    a Parquet capture of the topic.
+    a Parquet capture of the topic.  ``batch_limit`` bounds what one micro-batch
+    takes: offsets of the topic, or files of a capture.
     """
-    opts = kafka_options(bootstrap_servers, topic, starting_offsets)
+    opts = kafka_options(bootstrap_servers, topic, starting_offsets, batch_limit)
     if capture is not None:
-        records = capture_stream(spark, capture).select(
+        records = capture_stream(spark, capture, batch_limit).select(
             "topic", "msg_partition", "msg_offset", "key", "value", "msg_ts")
         return _after_start(records, "msg_ts") if starting_offsets == "latest" else records
     raw = spark.readStream.format("kafka").options(**opts).load()

@@ -7,10 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.streaming.compaction_log import finish_compactions, note_start, note_written
 from tidewater.streaming.writer import COMPACTED_PREFIX, LOAD_COLUMN, batch_of
 from tidewater.tables.audit import file_listing
-from tidewater.tables.ddl import partition_columns, target_file_size
-from tidewater.tables.rewrite import deal_to_files, rewrite_partitions, rows_in_partitions
+from tidewater.tables.ddl import partition_columns, table_columns, target_file_size
+from tidewater.tables.rewrite import deal_to_files, rows_in_partitions
 
 DEFAULT_TARGET_BYTES = 536_870_912
 MOST_PASSES = 3
@@ -40,9 +41,11 @@ def compact_loads(spark: SparkSession, name: str, target_bytes: int | None = Non
 
     ``committed`` maps a query id to its last committed batch id; loads of
     batches not yet committed are left alone, so a batch that may still be
-    replayed keeps its own partition.  Rows are unchanged.  Returns the file
+    replayed keeps its own partition.  Rows are unchanged, also if the compaction
+    breaks off: see :mod:`tidewater.streaming.compaction_log`.  Returns the file
     listing afterwards.
     """
+    finish_compactions(spark, name)
     if target_bytes is None:
         target_bytes = target_file_size(spark, name, DEFAULT_TARGET_BYTES)
     # Rewritten files compress better or worse than the old ones, so a second look may find some still off target.
@@ -52,6 +55,17 @@ def compact_loads(spark: SparkSession, name: str, target_bytes: int | None = Non
     return file_listing(spark, name)
 
 
+def compact_every(batches: int, target_bytes: int | None = None):
+    """A ``before_write`` step for stream writers: compacts their tables before every ``batches``-th micro-batch."""
+    def upkeep(spark: SparkSession, tables: list[str], query_id: str, batch_id: int) -> None:
+        for name in tables:
+            if batch_id > 0 and batch_id % batches == 0:
+                compact_loads(spark, name, target_bytes, {query_id: batch_id - 1})
+            else:
+                finish_compactions(spark, name)
+    return upkeep
+
+
 def _compact_once(spark: SparkSession, name: str, target_bytes: int, committed: dict[str, int] | None) -> bool:
     """Rewrite the partitions whose files are off target; False if there were none."""
     parts = partition_columns(spark, name)
@@ -68,9 +82,11 @@ def _compact_once(spark: SparkSession, name: str, target_bytes: int, committed:
     touched_old = [tuple(r) for r in work.select(*parts).distinct().collect()]
     if touched_old:
         new_load = f"{COMPACTED_PREFIX}-{uuid.uuid4().hex[:12]}"
-        touched = touched_old + [p + (new_load,) for p in sorted({t[:-1] for t in touched_old}, key=str)]
+        note_start(spark, name, new_load, touched_old)
         rows = deal_to_files(rows_in_partitions(spark, name, touched_old), data_parts, needy.select(*data_parts, "files"))
-        rewrite_partitions(spark, name, rows.withColumn(LOAD_COLUMN, F.lit(new_load)), touched, rows_per_file=None)
+        rows.withColumn(LOAD_COLUMN, F.lit(new_load)).select(*table_columns(spark, name)).write.insertInto(name)
+        note_written(spark, name, new_load)
+        finish_compactions(spark, name)
     listing.unpersist()
     return bool(touched_old)
 

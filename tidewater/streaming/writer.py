@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import TableDef
+from tidewater.streaming.compaction_log import void_partitions
 from tidewater.tables.ddl import create_if_not_exists, partition_columns, sql_string, table_columns
-from tidewater.tables.rewrite import sized_layout
+from tidewater.tables.rewrite import partition_filter, sized_layout
 
 LOAD_COLUMN = "load_id"
 COMPACTED_PREFIX = "compacted"
@@ -51,7 +52,11 @@ def read_loaded(spark: SparkSession, name: str, table: TableDef | None = None) -
     keep partition columns last).
     """
     spark.catalog.refreshTable(name)
-    rows = spark.table(name).drop(LOAD_COLUMN)
+    rows = spark.table(name)
+    void = void_partitions(spark, name)
+    if void:
+        rows = rows.where(~partition_filter(partition_columns(spark, name), void))
+    rows = rows.drop(LOAD_COLUMN)
     return rows.select(*table.names) if table is not None else rows
 
 
@@ -98,6 +103,11 @@ def first_attempt(spark: SparkSession, name: str, load: str) -> bool:
     return True
 
 
+def forget_attempt(spark: SparkSession, name: str, load: str) -> None:
+    """Drop the record of a load that is committed and so never runs again."""
+    spark.sql(f"ALTER TABLE {attempts_table(name)} DROP IF EXISTS PARTITION (load_id = {sql_string(load)})")
+
+
 def _spread(batch: DataFrame) -> DataFrame:
     """Spread a batch arriving on fewer partitions than the cluster has cores."""
     try:
@@ -123,17 +133,21 @@ class LoadWriter:
     the input tasks without a shuffle.  A batch's first attempt is a plain
     append; a replay replaces its own load partitions.  ``after_write`` is
     called with the batch id once all rows are stored, before Spark commits
-    the batch.
+    the batch.  ``before_write`` is called first, with the session, the target
+    tables, the query's id and the batch id; all earlier batches are committed
+    then.
     """
 
     def __init__(self, targets: dict[str, Callable[[DataFrame], DataFrame]],
                  prepare: Callable[[DataFrame], DataFrame] | None = None,
                  rows_per_file: int | None = 1_000_000,
-                 after_write: Callable[[int], None] | None = None):
+                 after_write: Callable[[int], None] | None = None,
+                 before_write: Callable[[SparkSession, list[str], str, int], None] | None = None):
         self.targets = dict(targets)
         self.prepare = prepare
         self.rows_per_file = rows_per_file
         self.after_write = after_write
+        self.before_write = before_write
         self.query_id: str | None = None
         self._bound = threading.Event()
 
@@ -146,8 +160,13 @@ class LoadWriter:
         if not self._bound.wait(timeout=300):
             raise RuntimeError("writer was not bound to its streaming query")
         spark = batch.sparkSession
+        if self.before_write:
+            self.before_write(spark, list(self.targets), self.query_id, batch_id)
         load = load_id(self.query_id, batch_id)
         fresh = {name: first_attempt(spark, name, load) for name in self.targets}
+        if batch_id > 0:
+            for name in self.targets:
+                forget_attempt(spark, name, load_id(self.query_id, batch_id - 1))
         batch = _spread(batch)
         prepared = self.prepare(batch) if self.prepare else batch
         cache = self.rows_per_file is not None or len(self.targets) > 1

@@ -85,7 +85,7 @@ def rows_in_partitions(spark: SparkSession, name: str, touched: list[tuple]) ->
     return restrict_to_partitions(spark, spark.table(name), partition_columns(spark, name), touched)
 
 
-def _drop_partitions(spark: SparkSession, name: str, parts: list[str], values: list[tuple]) -> None:
+def drop_partitions(spark: SparkSession, name: str, parts: list[str], values: list[tuple]) -> None:
     for i in range(0, len(values), 100):
         specs = ", ".join(
             "PARTITION (" + ", ".join(f"`{c}` = {sql_literal(v)}" for c, v in zip(parts, vals)) + ")"
@@ -140,7 +140,7 @@ def rewrite_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touc
     rewritten = {tuple(r[c] for c in parts) for r in after if r["file_path"] not in old_files}
     emptied = sorted({tuple(r[c] for c in parts) for r in before} - rewritten, key=repr)
     if emptied:
-        _drop_partitions(spark, name, parts, emptied)
+        drop_partitions(spark, name, parts, emptied)
         spark.catalog.refreshTable(name)
         after = [r for r in after if tuple(r[c] for c in parts) not in set(emptied)]
     return RewriteResult(touched=touched, emptied=emptied,
