@@ -18,7 +18,7 @@ from tidewater.operators.trades import (daily_bars, hourly_notional, parse_trade
                                         trade_rows, trade_rows_from_parsed)
 from tidewater.schemas import TRADE_TABLE, TableDef
 from tidewater.session import Workspace, input_table, new_workspace
-from tidewater.sources.streams import kinesis_source
+from tidewater.sources.streams import kafka_source, kinesis_source
 from tidewater.streaming.compaction import DEFAULT_TARGET_BYTES, compact_every, compact_loads
 from tidewater.streaming.progress import ProgressRecorder
 from tidewater.streaming.writer import (LoadWriter, ensure_loaded_table, read_loaded, run_until_caught_up,
@@ -54,17 +54,6 @@ def captured_kinesis_trades(spark: SparkSession, data_dir: str, position: str =
                           capture=f"{data_dir.rstrip('/')}/trade_records.parquet")
 
 
-def captured_topic_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured trade stream laid out as a topic read from its earliest offsets.
-
-    The payload becomes the topic value and the sequence number the offset.
-    """
-    records = captured_kinesis_trades(spark, data_dir)
-    return records.select(F.lit("trades").alias("topic"), F.lit(0).alias("msg_partition"),
-                          F.col("seq_no").alias("msg_offset"), F.lit(None).cast("binary").alias("key"),
-                          F.col("data").alias("value"), F.col("arrival_ts").alias("msg_ts"))
-
-
 def ingest_trades(spark: SparkSession, records: DataFrame, ws: Workspace, job: str = KINESIS_JOB,
                   payload: str = "data", id_col: str = "seq_no", available_now: bool = True,
                   interval: str | None = "1 minute", with_rejects: bool = False,
@@ -97,11 +86,12 @@ def trade_ingest_kinesis(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_loaded(spark, table)
 
 
-def trade_ingest_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ingest fed from a topic read from its earliest offsets."""
+def topic_trades(spark: SparkSession, servers: str, topic: str, offsets: str = "earliest", capture: str | None = None,
+                 batch_limit: int | None = None) -> DataFrame:
+    """Trade rows after ingesting a topic, or a capture of one, from the given offsets until it is caught up."""
     ws = new_workspace(spark, KAFKA_JOB)
-    table, _, _ = ingest_trades(spark, captured_topic_trades(spark, data_dir), ws, job=KAFKA_JOB,
-                                payload="value", id_col="msg_offset")
+    records = kafka_source(spark, servers, topic, offsets, capture, batch_limit)
+    table, _, _ = ingest_trades(spark, records, ws, job=KAFKA_JOB, payload="value", id_col="msg_offset")
     return read_loaded(spark, table)
 
 
