@@ -11,7 +11,7 @@ from tidewater.streaming.compaction_log import finish_compactions, note_start, n
 from tidewater.streaming.writer import COMPACTED_PREFIX, LOAD_COLUMN, batch_of
 from tidewater.tables.audit import file_listing
 from tidewater.tables.ddl import partition_columns, table_columns, target_file_size
-from tidewater.tables.rewrite import deal_to_files, rows_in_partitions
+from tidewater.tables.rewrite import deal_to_files
 
 DEFAULT_TARGET_BYTES = 536_870_912
 MOST_PASSES = 3
@@ -83,7 +83,10 @@ def _compact_once(spark: SparkSession, name: str, target_bytes: int, committed:
     if touched_old:
         new_load = f"{COMPACTED_PREFIX}-{uuid.uuid4().hex[:12]}"
         note_start(spark, name, new_load, touched_old)
-        rows = deal_to_files(rows_in_partitions(spark, name, touched_old), data_parts, needy.select(*data_parts, "files"))
+        # By a join: naming hundreds of partitions in a predicate would fill the planner's memory.
+        table = spark.table(name).where(F.col(LOAD_COLUMN).isin(sorted({part[-1] for part in touched_old})))
+        replaced = spark.createDataFrame(touched_old, ", ".join(f"`{c}` string" for c in parts))
+        rows = deal_to_files(table.join(replaced, _null_safe(table, replaced, parts), "left_semi"), data_parts, needy.select(*data_parts, "files"))
         rows.withColumn(LOAD_COLUMN, F.lit(new_load)).select(*table_columns(spark, name)).write.insertInto(name)
         note_written(spark, name, new_load)
         finish_compactions(spark, name)
