@@ -15,6 +15,7 @@ from tidewater.functions.values import (cast_date, day_hour, epoch_to_datetime,
                                         record_key)
 from tidewater.schemas import TRADE_FIELDS
 from tidewater.tables.audit import truncate_lower, truncate_upper
+from tidewater.session import allow_repeated_keys
 
 # Made-up trade payloads, valid and broken, for parsing tests.
 PAYLOADS = [
@@ -79,6 +80,7 @@ def _python_trade(payload):
 
 
 def test_trade_message_matches_python_json(spark):
+    allow_repeated_keys(spark)
     df = spark.createDataFrame([(i, p.encode("utf-8")) for i, p in enumerate(PAYLOADS)], "i int, data binary")
     got = {r.i: (tuple(r.m) if r.m is not None else None)
            for r in df.select("i", trade_message(json_texts(decode_payload("data"))).alias("m")).collect()}
