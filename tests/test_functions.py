@@ -42,6 +42,8 @@ PAYLOADS = [
     '{"tradeId": "18"}] [',
     '{"tradeId": "19", "description": [1.50, {"a": 2.0, "b": "3.0 \\" x"}, null], "price": 12.50}',
     '{"tradeId": "20\x01", "price": 1}',
+    '{"tradeId": 1234567890123456789, "quantity": -0, "price": 123456789012345678901234567890123456789012, "timestamp": -5}',
+    '{"tradeId": 21, "quantity": [-0, 7], "price": [3,\t2.50], "timestamp" :\n1e2, "description": "a, 1.50"}',
 ]
 
 

@@ -228,3 +228,18 @@ def test_full_load_notices_feed_the_file_ingest(spark, small_dir):
                               trigger=trigger_options(available_now=True))
     run_until_caught_up(query, True)
     assert _multiset(read_loaded(spark, table, ORDER_LINE_TABLE)) == _multiset(file_order_lines(lines))
+
+
+def test_finished_compactions_leave_no_notes(spark):
+    from tidewater.streaming.compaction import compact_loads
+    ws = new_workspace(spark, "notes-test")
+    landing, table = ws.path("capture"), ws.table("trades")
+    for part in range(2):
+        _append(spark, [_trade(i, str(i), 1771000000, "S") for i in range(part * 10, part * 10 + 10)], landing)
+        stream = kinesis_source(spark, "t", "us-east-1", "TRIM_HORIZON", capture=landing)
+        query = start_trade_ingest(spark, stream, table, ws.checkpoint("notes-test", table),
+                                   trigger=trigger_options(available_now=True))
+        run_until_caught_up(query, True)
+    files = compact_loads(spark, table, committed={str(query.id): 1})
+    assert [row.records for row in files.collect()] == [20]
+    assert spark.sql(f"SHOW PARTITIONS {table}_compactions").count() == 0

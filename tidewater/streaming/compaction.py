@@ -83,10 +83,11 @@ def _compact_once(spark: SparkSession, name: str, target_bytes: int, committed:
     if touched_old:
         new_load = f"{COMPACTED_PREFIX}-{uuid.uuid4().hex[:12]}"
         note_start(spark, name, new_load, touched_old)
-        # By a join: naming hundreds of partitions in a predicate would fill the planner's memory.
+        # By a join: naming hundreds of partitions in a predicate would fill the planner's memory.  The list is
+        # broadcast, so that every look at the rows finds them in the same tasks, as their dealing to files needs.
         table = spark.table(name).where(F.col(LOAD_COLUMN).isin(sorted({part[-1] for part in touched_old})))
         replaced = spark.createDataFrame(touched_old, ", ".join(f"`{c}` string" for c in parts))
-        rows = deal_to_files(table.join(replaced, _null_safe(table, replaced, parts), "left_semi"), data_parts, needy.select(*data_parts, "files"))
+        rows = deal_to_files(table.join(F.broadcast(replaced), _null_safe(table, replaced, parts), "left_semi"), data_parts, needy.select(*data_parts, "files"))
         rows.withColumn(LOAD_COLUMN, F.lit(new_load)).select(*table_columns(spark, name)).write.insertInto(name)
         note_written(spark, name, new_load)
         finish_compactions(spark, name)
