@@ -51,6 +51,17 @@ def test_announced_files_are_found_however_their_path_is_written(spark):
     assert {r.file_path: r["count"] for r in repeated} == {files[0][0]: 2, files[1][0]: 6, files[2][0]: 4}
 
 
+def test_file_systems_are_asked_once_for_all_plain_paths(spark, monkeypatch):
+    from tidewater.sources import files
+    asked, real = [], files.qualified
+    monkeypatch.setattr(files, "qualified", lambda spark, path: asked.append(path) or real(spark, path))
+    paths = [f"/data/part-{i}.parquet" for i in range(50)] + ["file:///data/x.parquet", "/data//y z"]
+    places = files.readable_places(spark, paths)
+    assert len(asked) == 3
+    assert [files._without_host(p) for p in places] == [
+        files._without_host(real(spark, p)[1].toUri().toString()) for p in paths]
+
+
 def _parts(path):
     """Data files of a folder, each path written as the folder's is."""
     plain = path.replace("file:", "", 1)
