@@ -243,3 +243,26 @@ def test_finished_compactions_leave_no_notes(spark):
     files = compact_loads(spark, table, committed={str(query.id): 1})
     assert [row.records for row in files.collect()] == [20]
     assert spark.sql(f"SHOW PARTITIONS {table}_compactions").count() == 0
+
+
+def test_announced_files_are_read_once_for_a_batch(spark, monkeypatch):
+    from tidewater.streaming import writer
+    ws = new_workspace(spark, "read-once-test")
+    lines, capture, table = ws.path("lines"), ws.path("notices"), ws.table("lines")
+    spark.sql("SELECT 'I' AS Op, current_timestamp() AS CHANGE_TS, 1L AS LINE_ID, 1 AS LINE_NUMBER, 2L AS ORDER_ID, 3 AS PRODUCT_ID, "
+              "4 AS QUANTITY, 1.5BD AS UNIT_PRICE, 0BD AS DISCOUNT, 1BD AS SUPPLY_COST, 0BD AS TAX, "
+              "timestamp'2026-02-20 00:00:00' AS ORDER_DATE").write.parquet(lines)
+    notice = json.dumps({"filePath": spark.read.parquet(lines).inputFiles()[0]})
+    _append(spark, [(1, "s", "k", None, notice.encode())], capture)
+    plans, real = [], writer.sized_layout
+
+    def laid_out(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return real(rows, *args)
+
+    monkeypatch.setattr(writer, "sized_layout", laid_out)
+    query = start_file_ingest(spark, kinesis_source(spark, "n", "us-east-1", "TRIM_HORIZON", capture=capture), table,
+                              ws.checkpoint("read-once-test", table), trigger=trigger_options(available_now=True))
+    run_until_caught_up(query, True)
+    assert read_loaded(spark, table).count() == 1
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
