@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SPACE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 
@@ -86,15 +86,15 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     with over 30 % repeated words.  Null and empty texts have no words and fail.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    length_without = lambda chars: F.length(F.translate(text, chars, "")).cast("long")
-    lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACE, "") != "")
-    hashes = F.transform(words_of(text), lambda w: F.xxhash64(w))
-    words = bound(hashes, lambda h: F.struct(F.size(h).cast("long").alias("n"), _repeated_words(h).cast("long").alias("again")))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD_CHARACTER))
+    words = bound(words_of(text), lambda w: F.struct(
+        F.size(w).cast("long").alias("n"), F.length(F.array_join(w, "")).cast("long").alias("characters"),
+        bound(F.transform(w, lambda x: F.xxhash64(x)), _repeated_words).cast("long").alias("again")))
     repeated_lines = bound(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-    out = docs.withColumns({"__words": words, "word_chars": length_without(SPACE),
-                            "n_symbols": F.length(text).cast("long") - length_without(SYMBOLS),
+    out = docs.withColumns({"__words": words, "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
                             "n_dup_lines": repeated_lines})
-    out = out.withColumns({"n_words": F.col("__words.n"), "n_repeat_words": F.col("__words.again")}).drop("__words")
+    out = out.withColumns({"n_words": F.col("__words.n"), "word_chars": F.col("__words.characters"),
+                           "n_repeat_words": F.col("__words.again")}).drop("__words")
     return out.withColumn("base_failed", (F.col("n_words") < 20)
                           | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
 
