@@ -1,5 +1,6 @@
 """Source option mapping and table-name patterns (no live stream services are needed)."""
 
+import json
 import os
 
 import pytest
@@ -94,3 +95,26 @@ def test_full_load_writes_named_files_once(spark):
     assert len(paths) == 2 and all("/shop/LINES/LOAD" in path for path in paths)
     with pytest.raises(Exception, match="already exists"):
         full_load(spark, source, "shop", root, "LINE%")
+
+
+def test_small_announced_files_are_opened_by_the_tasks_and_large_ones_by_one_scan(spark, monkeypatch):
+    from tidewater.sources import files
+    root, scans, real = new_workspace(spark, "sizes").root.replace("file:", "", 1), [], files.scan_announced
+    monkeypatch.setattr(files, "scan_announced", lambda spark, counts, *rest: scans.append(counts) or real(spark, counts, *rest))
+    for folder, rows in (("a b", 2), ("plain", 3), ("c+d%é", 20_000)):
+        spark.range(rows).selectExpr("id AS Id", "timestamp_micros(id) AS at", "uuid() AS text").coalesce(1).write.parquet(f"{root}/{folder}")
+    paths = {folder: next(_parts(f"{root}/{folder}")) for folder in ("a b", "plain", "c+d%é")}
+    # Made-up notices: one file twice, one message of another shape.
+    data = [json.dumps({"filePath": "x:" + paths[folder]}) for folder in ("a b", "plain", "a b", "c+d%é")] + ["{}"]
+    notices = spark.createDataFrame([(text.encode(),) for text in data], "data binary")
+
+    def rows_by_file(**options):
+        found = files.notified_file_scan(spark, notices, resolve=files.PathMap({"x:": ""}), **options)
+        assert found.columns == ["file_path", "Id", "at", "text"]
+        assert found.where("unix_micros(at) <> Id OR text IS NULL OR Id IS NULL").count() == 0
+        return {row.file_path[2:]: row["count"] for row in found.groupBy("file_path").count().collect()}
+
+    assert rows_by_file() == {paths["a b"]: 2, paths["plain"]: 3, paths["c+d%é"]: 20_000} and not scans
+    monkeypatch.setattr(files, "SMALL_FILE_BYTES", 100_000)
+    assert rows_by_file(repeat=True) == {paths["a b"]: 4, paths["plain"]: 3, paths["c+d%é"]: 20_000}
+    assert scans == [[("x:" + paths["c+d%é"], 1)]]
