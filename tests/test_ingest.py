@@ -266,3 +266,27 @@ def test_announced_files_are_read_once_for_a_batch(spark, monkeypatch):
     run_until_caught_up(query, True)
     assert read_loaded(spark, table).count() == 1
     assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+
+
+def test_rows_of_a_batch_are_prepared_by_all_tasks_however_they_arrive(spark):
+    from tidewater.streaming.writer import LoadWriter
+    ws = new_workspace(spark, "spread-test")
+    table, sizes = ws.table("lines"), []
+    spark.sql(f"CREATE TABLE {table} (id bigint, load_id string) USING parquet PARTITIONED BY (load_id)")
+    writer = LoadWriter({table: None}, prepare=lambda batch: sizes.extend(
+        row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect()) or batch)
+    writer.query_id = "q"
+    writer._bound.set()
+    width = spark.sparkContext.defaultParallelism
+    writer(spark.range(0, 1000, 1, 1).union(spark.range(0, 0, 1, width)), 0)  # all rows in one of many partitions
+    assert sum(sizes) == 1000 and len(sizes) >= width and max(sizes) <= 2000 / width
+    assert read_loaded(spark, table).count() == 1000
+
+
+def test_only_finished_rows_are_kept_when_no_rejects_are_wanted(spark, monkeypatch):
+    from tidewater.plans import trades
+    ws, kept = new_workspace(spark, "kept-test"), []
+    monkeypatch.setattr(trades, "start_stream", lambda records, writer, *rest: kept.append(writer.prepare(records).columns))
+    records = spark.createDataFrame([_trade(1, "1", 1771000000)], CAPTURE)
+    trades.start_trade_ingest(spark, records, ws.table("trades"), ws.path("checkpoint"))
+    assert "raw" not in kept[0] and "tradeid" in kept[0]
